@@ -3,7 +3,7 @@
 The zone table is a small dimension (a few dozen town centres), validated and
 bounded by ``sources.zones.load_zones``.  Instead of joining every event with
 every zone, the zones are written into the plan as literals and each row
-picks its nearest centre with one ``greatest`` over per-zone dot products.  The
+picks its nearest centre as the largest of its per-zone dot products.  The
 fact table is never shuffled or expanded, and the arithmetic is compiled to
 generated code.
 """
@@ -47,9 +47,10 @@ def tag_nearest_zone(
 
     For unit vectors the squared chord is ``2 - 2 p.z``, so the nearest
     centre is the one with the largest dot product with the point: three
-    multiplications per zone.  ``greatest`` finds the largest and a ``CASE``
-    the first zone (lowest id) reaching it, so equal distances go to the
-    lowest zone id.  All of it compiles to generated code.
+    multiplications per zone.  ``array_max`` finds the largest and
+    ``array_position`` the first zone (lowest id) reaching it, so equal
+    distances go to the lowest zone id.  Both run as compact loops in
+    generated code, whatever the number of zones.
     """
     zs = tuple(sorted(_zones(zones), key=lambda z: z.zone_id))
     values = {
@@ -69,19 +70,15 @@ def tag_nearest_zone(
     # unlocated rows are masked out below.
     ux, uy, uz = (F.coalesce(c, F.lit(0.0)) for c in unit_vector(lat, lon))
     tmp = df.withColumns({"_ux": ux, "_uy": uy, "_uz": uz})
-    dots = {}
-    for i, z in enumerate(zs):
+    dots = []
+    for z in zs:
         zx, zy, zz = _zone_vector(z)
-        dots[f"_d{i}"] = F.col("_ux") * F.lit(zx) + F.col("_uy") * F.lit(zy) + F.col("_uz") * F.lit(zz)
-    tmp = tmp.withColumns(dots)
-    names = list(dots)
-    nearest = F.greatest(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
-    tmp = tmp.withColumn("_dmax", nearest)
-    idx = F.when(F.col(names[0]) == F.col("_dmax"), F.lit(1))
-    for i, n in enumerate(names[1:], start=2):
-        idx = idx.when(F.col(n) == F.col("_dmax"), F.lit(i))
+        dots.append(F.col("_ux") * F.lit(zx) + F.col("_uy") * F.lit(zy) + F.col("_uz") * F.lit(zz))
+    tmp = tmp.withColumn("_dots", F.array(*dots)).drop("_ux", "_uy", "_uz")
+    # 1-based position of the first (lowest zone id) largest dot product.
+    idx = F.array_position(F.col("_dots"), F.array_max(F.col("_dots"))).cast("int")
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    tmp = tmp.withColumn("_zi", F.when(located, idx)).drop("_ux", "_uy", "_uz", "_dmax", *names)
+    tmp = tmp.withColumn("_zi", F.when(located, idx)).drop("_dots")
     out = {}
     for c in dict.fromkeys(wanted):
         vals, typ = values[c]
