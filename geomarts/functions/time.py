@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Accepted event datetime text: date, a space or 'T', time, and an optional
 # fraction of one to six digits.  Anything else (empty text, words, other
 # layouts) is not an instant.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
 
 
 def _col(c) -> Column:

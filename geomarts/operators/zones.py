@@ -83,7 +83,8 @@ def tag_nearest_zone(
     for c in dict.fromkeys(wanted):
         vals, typ = values[c]
         arr = F.array(*[F.lit(v).cast(typ) for v in vals])
-        out[c if c in columns else "_" + c] = F.element_at(arr, F.col("_zi"))
+        # element_at over a literal array ignores a NULL index, so guard it.
+        out[c if c in columns else "_" + c] = F.when(F.col("_zi").isNotNull(), F.element_at(arr, F.col("_zi")))
     tmp = tmp.withColumns(out)
     if distance:
         zl = "zone_lat" if "zone_lat" in columns else "_zone_lat"

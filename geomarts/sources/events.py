@@ -159,7 +159,7 @@ def sample_by_message(events: DataFrame, fraction: float = 0.05) -> DataFrame:
     """
     from geomarts.functions.hashing import md5_prefix_u32
 
-    threshold = int(fraction * 2**32)
+    threshold = float(fraction) * 2**32
     key = F.col("event")["message_id"]
     return events.where(key.isNotNull() & (md5_prefix_u32(key) < F.lit(threshold)))
 

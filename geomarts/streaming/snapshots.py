@@ -1,0 +1,62 @@
+"""A keyed result table maintained from a stream's micro-batches.
+
+Plain Parquet has no in-place update, so the table is a series of complete
+versions ``<root>/v=<batch id>``.  Micro-batch ``n`` reads the latest version
+before ``n``, replaces the rows whose keys the batch carries, and writes the
+result as version ``n``.  Re-running batch ``n`` after a failure rewrites the
+same version from the same inputs, so a restart neither loses nor doubles
+updates; readers always take the newest committed version.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions whose write committed (their ``_SUCCESS`` marker exists)."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(_PREFIX):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def _version_path(root: str, version: int) -> str:
+    return os.path.join(root, f"{_PREFIX}{version:012d}")
+
+
+def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The newest committed version, or None when there is none."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.parquet(_version_path(root, versions[-1]))
+
+
+def upsert(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]) -> None:
+    """Write version ``batch_id``: the previous version with the batch's
+    keys replaced by the batch's rows."""
+    spark = batch.sparkSession
+    previous = [v for v in committed_versions(spark, root) if v < batch_id]
+    merged = batch
+    if previous:
+        old = spark.read.parquet(_version_path(root, previous[-1]))
+        merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+    merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
