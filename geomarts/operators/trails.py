@@ -41,10 +41,13 @@ def _last(order: Sequence[str], payload: Sequence[str], fn=F.max):
 
 
 def current_city(msgs: DataFrame) -> DataFrame:
-    """City of each user's last located message: ``user_id, act_city``."""
-    return msgs.groupBy("user_id").agg(_last(MESSAGE_ORDER, ["city"]).alias("m")).select(
-        "user_id", F.col("m.city").alias("act_city")
-    )
+    """City of each user's last located message: ``user_id, act_city``.
+
+    ``max_by`` compares only the order keys and carries the city along,
+    which is cheaper than ordering whole structs that hold text.
+    """
+    order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
+    return msgs.groupBy("user_id").agg(F.max_by("city", order).alias("act_city"))
 
 
 def last_position(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFrame:
@@ -75,8 +78,9 @@ def last_activity(msgs: DataFrame) -> DataFrame:
     ``user_id, time, zone_id, city, tz``.
     """
     timed = msgs.where(F.col("datetime").isNotNull())
-    m = _last(("datetime", *MESSAGE_ORDER), ["city", "tz"]).alias("m")
-    return timed.groupBy("user_id").agg(m).select(
+    order = F.struct("datetime", *MESSAGE_ORDER)
+    pick = F.max_by(F.struct("datetime", "zone_id", "city", "tz"), order).alias("m")
+    return timed.groupBy("user_id").agg(pick).select(
         "user_id",
         F.col("m.datetime").alias("time"),
         F.col("m.zone_id").alias("zone_id"),
@@ -104,13 +108,12 @@ def daily_visits(msgs: DataFrame) -> DataFrame:
     return msgs.groupBy("user_id", "date", "city").agg(F.min("message_id").alias("message_id"))
 
 
-def city_changes(msgs: DataFrame) -> DataFrame:
-    """Every change of city along each user's trail.
+def city_steps(msgs: DataFrame) -> DataFrame:
+    """Every change of city along each user's trail, without numbering.
 
     A message whose city differs from the previous message's city is a
-    change; the first message never is.  Columns: ``user_id, seq, date,
-    message_id, from_city, to_city, zone_id, lat, lon`` where ``seq`` is the
-    1-based position among the user's changes.
+    change; the first message never is.  Columns: ``user_id, date,
+    message_id, zone_id, lat, lon, from_city, to_city``.
     """
     trail = msgs.select("user_id", "date", "message_id", "zone_id", "lat", "lon", "city")
     steps = with_previous(
@@ -121,14 +124,29 @@ def city_changes(msgs: DataFrame) -> DataFrame:
         chunks=message_chunks(),
     )
     changes = steps.where(F.col("prev_city").isNotNull() & (F.col("city") != F.col("prev_city")))
+    return changes.select(
+        "user_id", "date", "message_id", "zone_id", "lat", "lon",
+        F.col("prev_city").alias("from_city"), F.col("city").alias("to_city"),
+    )
+
+
+def city_changes(msgs: DataFrame) -> DataFrame:
+    """Every change of city along each user's trail, numbered.
+
+    Columns: ``user_id, seq, date, message_id, from_city, to_city, zone_id,
+    lat, lon`` where ``seq`` is the 1-based position among the user's
+    changes.  The numbering window holds one user's changes, not their
+    messages.
+    """
+    changes = city_steps(msgs)
     w = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in MESSAGE_ORDER])
     return changes.select(
         "user_id",
         F.row_number().over(w).alias("seq"),
         "date",
         "message_id",
-        F.col("prev_city").alias("from_city"),
-        F.col("city").alias("to_city"),
+        "from_city",
+        "to_city",
         "zone_id",
         "lat",
         "lon",
@@ -138,8 +156,10 @@ def city_changes(msgs: DataFrame) -> DataFrame:
 def travel_history(changes: DataFrame) -> DataFrame:
     """``user_id, travel_count, travel_array``: destinations in order, return
     visits repeated, the starting city left out; users who never moved have
-    no row."""
-    arr = F.array_sort(F.collect_list(F.struct("seq", "to_city")))
+    no row.  Changes are ordered by sorting each user's collected changes on
+    their trail keys, so no numbering window is needed."""
+    order = [c for c in (*MESSAGE_ORDER, "to_city") if c in changes.columns]
+    arr = F.array_sort(F.collect_list(F.struct(*order)))
     return changes.groupBy("user_id").agg(arr.alias("a")).select(
         "user_id",
         F.size("a").cast("bigint").alias("travel_count"),
@@ -235,3 +255,26 @@ def user_travel_distance(steps: DataFrame) -> DataFrame:
         F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("total_km"),
         F.max("distance_km").alias("max_leg_km"),
     )
+
+
+def latest_features(messages: DataFrame) -> DataFrame:
+    """One aggregation over every message with a sender, located or not.
+
+    Returns ``user_id, act_city, time, tz, city_at_time``: the city of the
+    last located message, and the latest parsed instant among located
+    messages with that message's zone timezone and city.  Every sender gets
+    a row; features are NULL when no message qualifies.  ``messages`` must
+    carry ``lat, lon, zone_id, city, tz``.
+    """
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    order = F.struct(*MESSAGE_ORDER)
+    last = F.max_by(F.col("city"), F.when(located, order)).alias("_act")
+    timed_order = F.when(located & F.col("datetime").isNotNull(), F.struct("datetime", *MESSAGE_ORDER))
+    timed = F.max_by(F.struct("datetime", "city", "tz"), timed_order).alias("_timed")
+    return messages.groupBy("user_id").agg(last, timed).select(
+        "user_id",
+        F.col("_act").alias("act_city"),
+        F.col("_timed.datetime").alias("time"),
+        F.col("_timed.tz").alias("tz"),
+        F.col("_timed.city").alias("city_at_time"),
+    )

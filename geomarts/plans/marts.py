@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.time import local_time
 from geomarts.operators import activity, radius, social, trails
+from geomarts.operators.zones import tag_nearest_zone
 from geomarts.plans.workspace import utc_now_literal
 from geomarts.sources.events import message_events
 from geomarts.sources.zones import Zone, ZoneSet
@@ -41,20 +42,18 @@ def users_mart(
     (the instant on that zone's clock).  Every feature is NULL when the user
     has no qualifying located message.
     """
-    senders = message_events(events).select("user_id").distinct()
-    msgs = trails.located_messages(events, zones)
-    act = trails.current_city(msgs)
-    home = trails.home_city(trails.city_stays(msgs), min_days=min_days)
-    travel = trails.travel_history(trails.city_changes(msgs))
-    la = trails.last_activity(msgs).select(
+    all_msgs = tag_nearest_zone(message_events(events), zones, columns=("zone_id", "city", "tz"))
+    latest = trails.latest_features(all_msgs).select(
         "user_id",
+        "act_city",
         "time",
-        F.concat(F.lit(timezone_prefix), F.col("city")).alias("timezone"),
+        F.concat(F.lit(timezone_prefix), F.col("city_at_time")).alias("timezone"),
         local_time("time", "tz").alias("local_time"),
     )
-    out = senders
-    for feature in (act, home, travel, la):
-        out = out.join(feature, "user_id", "left")
+    msgs = all_msgs.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    home = trails.home_city(trails.city_stays(msgs), min_days=min_days)
+    travel = trails.travel_history(trails.city_steps(msgs))
+    out = latest.join(home, "user_id", "left").join(travel, "user_id", "left")
     return out.select(*USERS_COLUMNS)
 
 

@@ -51,12 +51,12 @@ def city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities each user travelled to, in order, and the number of moves."""
-    return trails.travel_history(trails.city_changes(_msgs(spark, data_dir)))
+    return trails.travel_history(trails.city_steps(_msgs(spark, data_dir)))
 
 
 def travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between each pair of cities over all users."""
-    return trails.travel_flows(trails.city_changes(_msgs(spark, data_dir)))
+    return trails.travel_flows(trails.city_steps(_msgs(spark, data_dir)))
 
 
 def distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
