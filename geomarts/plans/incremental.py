@@ -15,7 +15,6 @@ written.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from geomarts.operators import trails
 from geomarts.plans import marts
 from geomarts.plans.refresh import USERS_FILES, ZONES_ORDER
 from geomarts.plans.workspace import fresh_dir
-from geomarts.sources import store, tables
+from geomarts.sources import store, tables, versioned
 from geomarts.sources.events import EVENT_COLUMNS, MESSAGE
 from geomarts.sources.marts import write_mart
 from geomarts.sources.zones import ZoneSet
@@ -81,16 +80,28 @@ def update_users_mart(
 
 
 def incremental_users_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the users mart up to date after the late delivery."""
+    """Bring the users mart up to date after the late delivery.
+
+    The mart is a versioned table: version 1 is built from ``geo_events``;
+    the delivery writes version 2 from version 1 with the touched users
+    recomputed.  Re-running the update rewrites version 2 the same way.
+    """
     zones = tables.zones(spark, data_dir)
     base = tables.events(spark, data_dir, event_type=MESSAGE)
     late = tables.late_events(spark, data_dir, event_type=MESSAGE).select(*EVENT_COLUMNS)
-    first = fresh_dir(spark, "users_mart")
-    write_mart(marts.users_mart(base, zones), first, files=USERS_FILES)
-    updated = update_users_mart(spark.read.parquet(first), base.unionByName(late), late, zones)
-    second = fresh_dir(spark, "users_mart")
-    write_mart(updated, second, files=USERS_FILES)
-    return spark.read.parquet(second)
+    root = fresh_dir(spark, "users_mart")
+    versioned.write_version(marts.users_mart(base, zones), root, 1, files=USERS_FILES)
+    apply_users_delivery(spark, root, 2, base.unionByName(late), late, zones)
+    return versioned.read_latest(spark, root)
+
+
+def apply_users_delivery(
+    spark: SparkSession, root: str, version: int, all_events: DataFrame, batch: DataFrame, zones: ZoneSet
+) -> None:
+    """Write users-mart version ``version`` after a delivery ``batch``;
+    ``all_events`` holds every delivered event including the batch."""
+    previous = versioned.read_before(spark, root, version)
+    versioned.write_version(update_users_mart(previous, all_events, batch, zones), root, version, files=USERS_FILES)
 
 
 def incremental_zones_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,18 +133,18 @@ def city_history(events: DataFrame, zones: ZoneSet) -> DataFrame:
 def user_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's dated city history, updated with the late delivery.
 
-    The history table is built from ``geo_events``; the delivery's senders
-    then get their history recomputed from all delivered rows and swapped
-    in, which equals a rebuild from everything.
+    The history is a versioned table built from ``geo_events``; the
+    delivery's senders then get their history recomputed from all delivered
+    rows and swapped in as the next version, which equals a rebuild from
+    everything.
     """
     zones = tables.zones(spark, data_dir)
     base = tables.events(spark, data_dir, event_type=MESSAGE)
     late = tables.late_events(spark, data_dir, event_type=MESSAGE).select(*EVENT_COLUMNS)
-    first = fresh_dir(spark, "city_history")
-    city_history(base, zones).write.mode("overwrite").parquet(first)
+    root = fresh_dir(spark, "city_history")
+    versioned.write_version(city_history(base, zones), root, 1)
     touched = touched_senders(late)
     fresh = city_history(_events_of(base.unionByName(late), touched), zones)
-    updated = spark.read.parquet(first).join(touched, "user_id", "left_anti").unionByName(fresh)
-    second = fresh_dir(spark, "city_history")
-    updated.write.mode("overwrite").parquet(second)
-    return spark.read.parquet(second).select(*HISTORY_COLUMNS)
+    kept = versioned.read_before(spark, root, 2).join(touched, "user_id", "left_anti")
+    versioned.write_version(kept.unionByName(fresh), root, 2)
+    return versioned.read_latest(spark, root).select(*HISTORY_COLUMNS)

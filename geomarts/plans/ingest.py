@@ -58,13 +58,15 @@ def stage_events_sample(spark: SparkSession, data_dir: str, fraction: float = 0.
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed check of every raw row, with its reason.
 
-    The rejected rows are written to a quarantine table; the job returns
-    that table as written.
+    Rows that pass every check are written on unchanged as an event log
+    partitioned by type; the rejected rows go to a quarantine table with
+    their reasons.  The job returns the quarantine table as written.
     """
-    _, bad = quality.split_bad_events(tables.events(spark, data_dir))
+    clean, bad = quality.split_bad_events(tables.events(spark, data_dir))
     out = fresh_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(os.path.join(out, "events"))
-    return spark.read.parquet(os.path.join(out, "events"))
+    ev.write_events_by_type(clean, os.path.join(out, "clean"))
+    bad.write.mode("errorifexists").parquet(os.path.join(out, "rejected"))
+    return spark.read.parquet(os.path.join(out, "rejected"))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:

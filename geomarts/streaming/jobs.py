@@ -25,7 +25,7 @@ from geomarts.plans.workspace import fresh_dir
 from geomarts.sources import tables
 from geomarts.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, LATE_EVENT_SCHEMA, MESSAGE
 from geomarts.sources.zones import ZoneSet
-from geomarts.streaming import snapshots
+from geomarts.sources import versioned
 
 FILES_PER_TRIGGER = 1
 
@@ -41,7 +41,7 @@ def event_stream(spark: SparkSession, folder: str, pattern: str | None = None, s
 
 def _upsert_into(root: str, keys):
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(batch, batch_id, root, keys)
+        versioned.upsert(batch, batch_id, root, keys)
 
     return write
 
@@ -108,7 +108,7 @@ def stream_zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame
     work = fresh_dir(spark, "stream_zone_weekly")
     src = event_stream(spark, data_dir, "geo_events.parquet")
     _run(run_zone_weekly_activity(src, tables.zones(spark, data_dir), os.path.join(work, "out"), os.path.join(work, "chk")))
-    return snapshots.read_latest(spark, os.path.join(work, "out")).select(
+    return versioned.read_latest(spark, os.path.join(work, "out")).select(
         "week", "zone_id", "messages", "reactions", "subscriptions"
     )
 
@@ -118,7 +118,7 @@ def stream_current_city(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream_current_city")
     src = event_stream(spark, data_dir, "geo_events.parquet")
     _run(run_current_city(src, tables.zones(spark, data_dir), os.path.join(work, "out"), os.path.join(work, "chk")))
-    return snapshots.read_latest(spark, os.path.join(work, "out")).select("user_id", "act_city")
+    return versioned.read_latest(spark, os.path.join(work, "out")).select("user_id", "act_city")
 
 
 def stream_hourly_zone_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def stream_hourly_zone_messages(spark: SparkSession, data_dir: str) -> DataFrame
     work = fresh_dir(spark, "stream_hourly")
     src = event_stream(spark, data_dir, "geo_events.parquet")
     _run(run_hourly_zone_messages(src, tables.zones(spark, data_dir), os.path.join(work, "out"), os.path.join(work, "chk")))
-    return snapshots.read_latest(spark, os.path.join(work, "out")).select("zone_id", "hour_start", "messages")
+    return versioned.read_latest(spark, os.path.join(work, "out")).select("zone_id", "hour_start", "messages")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

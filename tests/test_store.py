@@ -50,3 +50,22 @@ def test_merge_is_idempotent(spark, scratch):
     assert _rows(store.read_store(spark, root).select(*store.STORE_COLUMNS)) == first_rows
     store.merge_batch(spark, late_df(spark, late), root, "b2")
     assert store.read_store(spark, root).count() == 6
+
+
+def test_users_mart_update_is_restartable(spark, scratch, sf001):
+    from geomarts.plans import incremental, marts
+    from geomarts.sources import tables, versioned
+    from geomarts.sources.events import MESSAGE
+
+    zones = tables.zones(spark, sf001)
+    base = tables.events(spark, sf001, event_type=MESSAGE)
+    late = tables.late_events(spark, sf001, event_type=MESSAGE).select(*EVENT_COLUMNS)
+    root = os.path.join(scratch, "users_versions")
+    versioned.write_version(marts.users_mart(base, zones), root, 1)
+    incremental.apply_users_delivery(spark, root, 2, base.unionByName(late), late, zones)
+    first = _rows(versioned.read_latest(spark, root))
+    incremental.apply_users_delivery(spark, root, 2, base.unionByName(late), late, zones)
+    assert _rows(versioned.read_latest(spark, root)) == first
+    assert versioned.committed_versions(spark, root) == [1, 2]
+    rebuilt = _rows(marts.users_mart(base.unionByName(late), zones))
+    assert first == rebuilt

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from geomarts.plans import activity, mobility
 from geomarts.sources import tables
-from geomarts.streaming import jobs, snapshots
+from geomarts.sources import versioned
+from geomarts.streaming import jobs
 
 
 def _split_log(spark, sf001, folder):
@@ -35,11 +36,11 @@ def test_weekly_activity_stream_and_restart(spark, scratch, sf001):
             if name.endswith(".parquet"):
                 shutil.copy(os.path.join(src, name), os.path.join(land, f"{i}.parquet"))
     jobs.run_zone_weekly_activity(jobs.event_stream(spark, land), zones, out, chk).awaitTermination()
-    result = sorted(snapshots.read_latest(spark, out).select("week", "zone_id", "messages", "reactions", "subscriptions").collect())
+    result = sorted(versioned.read_latest(spark, out).select("week", "zone_id", "messages", "reactions", "subscriptions").collect())
     assert result == sorted(activity.zone_weekly_activity(spark, sf001).collect())
-    versions = snapshots.committed_versions(spark, out)
+    versions = versioned.committed_versions(spark, out)
     jobs.run_zone_weekly_activity(jobs.event_stream(spark, land), zones, out, chk).awaitTermination()
-    assert snapshots.committed_versions(spark, out) == versions
+    assert versioned.committed_versions(spark, out) == versions
 
 
 def test_current_city_stream_matches_batch(spark, sf001):

@@ -63,3 +63,16 @@ def test_tagging_keeps_rows_and_does_not_shuffle(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert tagged.count() == ev.count()
     assert tagged.where(F.col("zone_id").isNull()).count() == ev.where(F.col("lat").isNull() | F.col("lon").isNull()).count()
+
+
+def test_zone_csv_with_decimal_commas_and_cr_records(spark, scratch):
+    import os
+
+    from geomarts.sources.zones import read_zone_text
+
+    path = os.path.join(scratch, "zones.csv")
+    # Made-up zone file in the ';' dialect with CR record ends and no tz column.
+    with open(path, "w", newline="") as f:
+        f.write("id;city;lat;lng\r1;Alpha ;-33,9117;151,1967\r2;Beta Bay;-27,4679;153,0281\r")
+    zones = load_zones(read_zone_text(spark, path, fmt="csv"))
+    assert zones.zones == (Zone(1, "Alpha", -33.9117, 151.1967, None), Zone(2, "Beta Bay", -27.4679, 153.0281, None))
