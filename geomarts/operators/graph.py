@@ -58,16 +58,21 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iterations: int = 200,
+    rel_tol: float = 1e-6,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank over a directed graph of distinct ``src, dst`` edges.
 
     Every rank is ``(1 - damping) / N`` plus ``damping`` times the rank
     flowing in; a vertex spreads its rank evenly over its out-neighbours,
     and vertices without out-edges spread theirs evenly over all ``N``
-    vertices.  Ranks sum to 1.  Iterates until the largest change of any
-    rank falls below ``tol``.  Returns ``user_id, rank``.
+    vertices.  Ranks sum to 1.  Iterates until no rank changes by more than
+    ``rel_tol`` of itself; the distance to the fixed point is then at most
+    about ``damping / (1 - damping)`` times that.  Each round's ranks are
+    checkpointed reliably (every round reads the previous ranks twice, so
+    without a cut the plan would double in size each round) and one
+    aggregate yields both the largest change and the next round's dangling
+    mass.  Returns ``user_id, rank``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -76,27 +81,28 @@ def pagerank(
     vertices = vertices.join(out_deg, vertices["id"] == out_deg["src"], "left").select(
         "id", F.coalesce(F.col("deg"), F.lit(0)).alias("deg")
     ).checkpoint()
-    n = vertices.count()
+    stats = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("deg") == 0)).first()
+    n = stats[0]
     if n == 0:
         return spark.createDataFrame([], "user_id bigint, rank double")
     base = (1.0 - damping) / n
     ranks = vertices.select("id", "deg", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = stats[1] / n
     for _ in range(max_iterations):
-        dangling = ranks.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             ranks.where(F.col("deg") > 0)
             .join(edges, ranks["id"] == edges["src"])
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow"))
         )
-        new = ranks.join(contrib, "id", "left").select(
-            "id",
-            "deg",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            F.col("rank").alias("_old"),
-        ).checkpoint()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))
+        new = ranks.join(contrib, "id", "left").select("id", "deg", new_rank.alias("rank"), F.col("rank").alias("_old"))
+        new = new.checkpoint()
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = new.drop("_old")
-        if delta is not None and delta < tol:
+        if change is not None and change < rel_tol:
             break
     return ranks.select(F.col("id").alias("user_id"), "rank")

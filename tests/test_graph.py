@@ -54,4 +54,4 @@ def test_pagerank_matches_power_iteration(spark):
         r = new
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v in nodes:
-        assert got[v] == pytest.approx(r[idx[v]], rel=1e-6)
+        assert got[v] == pytest.approx(r[idx[v]], rel=1e-5)
