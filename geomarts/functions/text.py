@@ -1,4 +1,4 @@
-"""Text-to-number expressions for hand-edited reference files."""
+"""Text-to-number expressions for hand-edited input files."""
 
 from __future__ import annotations
 

@@ -7,7 +7,9 @@ is replicated into the 27 cubes around its own, the two sides are equi-joined
 on the cube, and the exact haversine test is applied to the candidates.  A
 chord is never longer than its arc, so no pair within the radius is missed,
 and the poles and the antimeridian need no special case.  The work is
-proportional to the points plus the candidate pairs in neighbouring cubes.
+proportional to the points plus the candidate pairs in neighbouring cubes;
+a crowded cube (a shared venue) is spread over several tasks by
+``grid_join``.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from geomarts.operators.skew import grid_join
 
 
 def _cells(points: DataFrame, radius_km: float, id_col: str, lat: str, lon: str) -> DataFrame:
@@ -59,7 +62,7 @@ def pairs_within_radius(
             (F.col("_cz") + F.col("_oz")).alias("_cz"),
         )
     )
-    cand = cells.join(right, ["_cx", "_cy", "_cz"]).where(F.col("_id") != F.col("_rid"))
+    cand = grid_join(cells, right, ["_cx", "_cy", "_cz"], ["_id"], ["_rid"]).where(F.col("_id") != F.col("_rid"))
     dist = haversine_km("_lat", "_lon", "_rlat", "_rlon")
     return (
         cand.select(F.col("_id").alias("user_left"), F.col("_rid").alias("user_right"), dist.alias("distance_km"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.skew import grid_join
 from geomarts.sources.events import MESSAGE
 
 
@@ -50,37 +51,19 @@ def contact_pairs(events: DataFrame) -> DataFrame:
     return rows.select(both).distinct()
 
 
-# A channel with k subscribers yields k(k-1) ordered pairs.  Its self-join is
-# split into a g x g grid of cells, each meeting about (k/g)^2 pairs, so no
-# join task emits much more than PAIRS_PER_CELL rows however big the channel.
-PAIRS_PER_CELL = 2_000_000
-
-
-def _grid_side(k):
-    return F.greatest(F.lit(1), F.ceil(k / F.lit(PAIRS_PER_CELL**0.5))).cast("int")
-
-
 def co_subscribers(edges: DataFrame) -> DataFrame:
     """``user_left, user_right, shared_channels`` for every ordered pair of
     different users with a common channel.  The output is quadratic in the
     size of each channel by definition.
 
-    Busy channels are salted: subscribers hash into ``g`` buckets per
-    channel (``g`` grows with the channel's size), the left side is copied
-    to every column of the grid and the right side to every row, and the
-    pair of buckets ``(bucket(left), bucket(right))`` is the join key.  Each
-    pair meets in exactly one cell.  Small channels get ``g = 1`` and no
-    copies.  Channel sizes come from a map-side combined count.
+    The self-join on channel goes through ``grid_join``, so a busy channel's
+    pairs are spread over many tasks instead of one.
     """
     subs = edges.select("channel", "subscriber").distinct()
-    sides = subs.groupBy("channel").agg(_grid_side(F.count(F.lit(1))).alias("_g"))
-    sized = subs.join(sides, "channel")
-    bucket = F.pmod(F.xxhash64("subscriber"), F.col("_g")).cast("int")
-    spread = F.explode(F.sequence(F.lit(0), F.col("_g") - 1))
-    left = sized.select("channel", F.col("subscriber").alias("user_left"), bucket.alias("_i"), spread.alias("_j"))
-    right = sized.select("channel", F.col("subscriber").alias("user_right"), spread.alias("_i"), bucket.alias("_j"))
+    left = subs.select("channel", F.col("subscriber").alias("user_left"))
+    right = subs.select("channel", F.col("subscriber").alias("user_right"))
     return (
-        left.join(right, ["channel", "_i", "_j"])
+        grid_join(left, right, ["channel"], ["user_left"], ["user_right"])
         .where(F.col("user_left") != F.col("user_right"))
         .groupBy("user_left", "user_right")
         .agg(F.count(F.lit(1)).alias("shared_channels"))

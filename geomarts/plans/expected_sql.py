@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written the naive way for DuckDB.
+"""Expected-result SQL for the jobs, written the naive way for DuckDB.
 
 Each ``sql/<name>.sql`` states what the job of that name returns, over views
 named ``geo_events``, ``geo_events_late`` and ``geo_cities``.  The SQL is

@@ -81,3 +81,14 @@ def test_radius_join_plan_has_no_cross_join(spark):
     plan = pairs_within_radius(df, 1.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert pairs_within_radius(df, 1.0).where(F.col("user_left") == 1).count() == 1
+
+
+def test_grid_join_equals_plain_join_on_a_hot_key(spark):
+    from geomarts.operators.skew import grid_join
+
+    rows = [("hot", i) for i in range(300)] + [("cold", i) for i in range(3)]
+    left = spark.createDataFrame(rows, "k string, a long")
+    right = spark.createDataFrame(rows, "k string, b long")
+    salted = grid_join(left, right, ["k"], ["a"], ["b"], pairs_per_cell=1000)
+    plain = left.join(right, ["k"])
+    assert sorted(salted.select("k", "a", "b").collect()) == sorted(plain.select("k", "a", "b").collect())
