@@ -3,9 +3,10 @@
 Edges are reduced (distinct, with multiplicities) before any join.  The
 friend recommendation joins on proximity first, because pairs within 1 km are
 far fewer than pairs that share a channel, then checks shared channels with
-an equi-join and removes contacts with an anti join.  Skewed join keys (busy
-channels, frequent recipients) are left to adaptive query execution, which
-splits oversized join partitions at run time.
+an equi-join and removes contacts with an anti join.  Busy channels go
+through ``grid_join``, which spreads a channel's quadratic pairs over many
+tasks; other skewed join inputs (frequent recipients) are split at run time
+by adaptive query execution.
 """
 
 from __future__ import annotations
