@@ -74,18 +74,21 @@ def tag_nearest_zone(
     for z in zs:
         zx, zy, zz = _zone_vector(z)
         dots.append(F.col("_ux") * F.lit(zx) + F.col("_uy") * F.lit(zy) + F.col("_uz") * F.lit(zz))
-    tmp = tmp.withColumn("_dots", F.array(*dots)).drop("_ux", "_uy", "_uz")
+    tmp = tmp.withColumn("_dots", F.array(*dots))
     # 1-based position of the first (lowest zone id) largest dot product.
     idx = F.array_position(F.col("_dots"), F.array_max(F.col("_dots"))).cast("int")
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    tmp = tmp.withColumn("_zi", F.when(located, idx)).drop("_dots")
-    out = {}
+    out = []
     for c in dict.fromkeys(wanted):
         vals, typ = values[c]
         arr = F.array(*[F.lit(v).cast(typ) for v in vals])
         # element_at over a literal array ignores a NULL index, so guard it.
-        out[c if c in columns else "_" + c] = F.when(F.col("_zi").isNotNull(), F.element_at(arr, F.col("_zi")))
-    tmp = tmp.withColumns(out)
+        out.append(F.when(F.col("_zi").isNotNull(), F.element_at(arr, F.col("_zi"))).alias(c if c in columns else "_" + c))
+    # The zone fields leave through a one-row generator.  Catalyst pushes no
+    # filter through it, so a later filter on a zone column cannot inline the
+    # per-zone arithmetic into the scan's filter (which would repeat it).
+    keep = [F.col(c) for c in df.columns]
+    tmp = tmp.select(*keep, F.when(located, idx).alias("_zi")).select(*keep, F.inline(F.array(F.struct(*out))))
     if distance:
         zl = "zone_lat" if "zone_lat" in columns else "_zone_lat"
         zo = "zone_lon" if "zone_lon" in columns else "_zone_lon"
@@ -150,3 +153,14 @@ def point_timezone(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFr
     )
     tagged = tag_nearest_zone(points, zones, columns=("zone_id", "tz"))
     return tagged.select("lat", "lon", "zone_id", "tz", "events")
+
+
+def zone_attribute(zone_id, zones: ZoneSet | Sequence[Zone], attribute: str = "tz"):
+    """Look up a zone's ``city``, ``tz``, ``lat`` or ``lon`` by its id, as a
+    literal map in the plan (the zone table is small and bounded)."""
+    zs = _zones(zones)
+    zone_id = F.col(zone_id) if isinstance(zone_id, str) else zone_id
+    pairs = [F.lit(v) for z in zs for v in (z.zone_id, getattr(z, attribute))]
+    if not pairs:
+        return F.lit(None)
+    return F.element_at(F.create_map(*pairs), zone_id)
