@@ -60,3 +60,16 @@ def test_sampled_counts_within_bound(spark, sf001):
         for t in ("message", "reaction", "subscription"):
             n = true[t]
             assert abs(r[f"est_{t}s"] - n) <= 4 * math.sqrt(19 * n) + 20
+
+
+def test_staged_sample_size_within_bound(spark, sf001):
+    from geomarts.plans import ingest
+
+    staged = ingest.stage_events_sample(spark, sf001)
+    full = tables.events(spark, sf001)
+    counts = {r.event_type: r["count"] for r in full.groupBy("event_type").count().collect()}
+    kept = {r.event_type: r["count"] for r in staged.groupBy("event_type").count().collect()}
+    n, k = sum(counts.values()), sum(kept.values())
+    assert abs(k - 0.05 * n) <= 4 * math.sqrt(n * 0.05 * 0.95)
+    for t, c in counts.items():
+        assert abs(kept.get(t, 0) - 0.05 * c) <= 4 * math.sqrt(c * 0.05 * 0.95)

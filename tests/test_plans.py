@@ -32,3 +32,19 @@ def test_marts_stay_on_the_jvm_without_cross_joins(spark, sf001):
         plan = _plan(df)
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan
+
+
+def test_filters_on_zone_columns_do_not_repeat_zone_arithmetic(spark, sf001):
+    from geomarts.plans import places
+
+    plan = places.hourly_local_activity(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter " in line]
+    assert filters and all("SIN(" not in f and "COS(" not in f for f in filters)
+
+
+def test_trail_windows_are_partitioned_by_chunk(spark, sf001):
+    from geomarts.operators import trails
+
+    msgs = trails.located_messages(tables.events(spark, sf001), tables.zones(spark, sf001))
+    plan = _plan(trails.city_steps(msgs))
+    assert "hashpartitioning(user_id#" in plan and "_chunk0#" in plan and "_chunk1#" in plan
