@@ -83,3 +83,12 @@ def test_with_previous_equals_plain_lag(spark):
     cols = ["user_id", "date", "message_id", "v", "prev_v"]
     key = lambda r: tuple((v is None, v if v is not None else 0) for v in r)
     assert sorted(chunked.select(cols).collect(), key=key) == sorted(plain.select(cols).collect(), key=key)
+
+
+def test_top1_per_key(spark):
+    from geomarts.operators.ranking import top1_per_key
+
+    rows = [(1, None, "a"), (1, 5, "b"), (1, 3, "c"), (2, None, "d")]
+    df = spark.createDataFrame(rows, "k int, o int, v string")
+    assert sorted(top1_per_key(df, ["k"], ["o"]).collect()) == [(1, 5, "b"), (2, None, "d")]
+    assert sorted(top1_per_key(df, ["k"], ["o"], last=False).collect()) == [(1, None, "a"), (2, None, "d")]
