@@ -50,7 +50,6 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     earliest ``loaded_at``.  Merging the same batch again changes nothing.
     """
     root = _merged_store(spark, data_dir)
-    store.merge_batch(spark, tables.late_events(spark, data_dir), root, LATE_BATCH)
     return store.read_store(spark, root).select(*store.STORE_COLUMNS)
 
 
