@@ -29,6 +29,22 @@ def _zone_vector(z: Zone) -> tuple[float, float, float]:
     return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
 
 
+def _double(x: float) -> str:
+    """A SQL double literal that reads back as exactly ``x``."""
+    return f"{float(x)!r}D"
+
+
+def _sql_literal(value, typ: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {typ.upper()})"
+    if typ == "double":
+        return _double(value)
+    if typ == "int":
+        return f"CAST({int(value)} AS INT)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def tag_nearest_zone(
     df: DataFrame,
     zones: ZoneSet | Sequence[Zone],
@@ -70,18 +86,19 @@ def tag_nearest_zone(
     # unlocated rows are masked out below.
     ux, uy, uz = (F.coalesce(c, F.lit(0.0)) for c in unit_vector(lat, lon))
     tmp = df.withColumns({"_ux": ux, "_uy": uy, "_uz": uz})
-    dots = []
-    for z in zs:
-        zx, zy, zz = _zone_vector(z)
-        dots.append(F.col("_ux") * F.lit(zx) + F.col("_uy") * F.lit(zy) + F.col("_uz") * F.lit(zz))
-    tmp = tmp.withColumn("_dots", F.array(*dots))
+    # The per-zone arithmetic is written as one SQL expression: parsing it
+    # once on the JVM is far cheaper than building hundreds of Column objects.
+    dots = ", ".join(
+        f"_ux * {_double(zx)} + _uy * {_double(zy)} + _uz * {_double(zz)}" for zx, zy, zz in map(_zone_vector, zs)
+    )
+    tmp = tmp.withColumn("_dots", F.expr(f"array({dots})"))
     # 1-based position of the first (lowest zone id) largest dot product.
     idx = F.array_position(F.col("_dots"), F.array_max(F.col("_dots"))).cast("int")
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     out = []
     for c in dict.fromkeys(wanted):
         vals, typ = values[c]
-        arr = F.array(*[F.lit(v).cast(typ) for v in vals])
+        arr = F.expr(f"array({', '.join(_sql_literal(v, typ) for v in vals)})")
         # element_at over a literal array ignores a NULL index, so guard it.
         out.append(F.when(F.col("_zi").isNotNull(), F.element_at(arr, F.col("_zi"))).alias(c if c in columns else "_" + c))
     # The zone fields leave through a one-row generator.  Catalyst pushes no

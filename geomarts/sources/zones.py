@@ -131,23 +131,24 @@ class ZoneSet:
 def load_zones(zone_text: DataFrame, strict: bool = True) -> ZoneSet:
     """Parse and validate zones and bring them to the driver.
 
-    Fails on repeated zone ids and on more than ``MAX_ZONES`` zones.  With
-    ``strict`` it also fails when any row was quarantined.  Only a bounded
-    number of rows (``MAX_ZONES + 1``) is ever collected.
+    Fails on repeated zone ids and on more than ``MAX_ZONES`` rows.  With
+    ``strict`` it also fails when any row does not parse.  One bounded job
+    (at most ``MAX_ZONES + 1`` rows) reads the file.
     """
-    zones, quarantine = parse_zones(zone_text)
-    if strict:
-        bad = quarantine.limit(5).collect()
-        if bad:
-            raise ZoneFileError(f"zone rows do not parse: {[r.asDict() for r in bad]}")
-    rows = zones.limit(MAX_ZONES + 1).collect()
+    typed = _reasons(zone_text)
+    rows = typed.limit(MAX_ZONES + 1).collect()
     if len(rows) > MAX_ZONES:
-        raise ZoneFileError(f"more than {MAX_ZONES} zones; the zone table must stay small")
-    ids = [r.zone_id for r in rows]
+        raise ZoneFileError(f"more than {MAX_ZONES} zone rows; the zone table must stay small")
+    bad = [r for r in rows if r.reason is not None]
+    if strict and bad:
+        raise ZoneFileError(f"zone rows do not parse: {[(r.id, r.reason) for r in bad[:5]]}")
+    good = [r for r in rows if r.reason is None]
+    ids = [r._zone_id for r in good]
     if len(ids) != len(set(ids)):
         dup = sorted({i for i in ids if ids.count(i) > 1})
         raise ZoneFileError(f"repeated zone ids: {dup}")
-    zs = tuple(Zone(r.zone_id, r.city, r.lat, r.lon, r.tz) for r in sorted(rows, key=lambda r: r.zone_id))
-    spark = zones.sparkSession
+    zs = tuple(sorted((Zone(r._zone_id, r._city, r._lat, r._lon, r.tz) for r in good), key=lambda z: z.zone_id))
+    spark = zone_text.sparkSession
     frame = spark.createDataFrame([(z.zone_id, z.city, z.lat, z.lon, z.tz) for z in zs], ZONE_SCHEMA)
+    _, quarantine = parse_zones(zone_text)
     return ZoneSet(frame=frame, zones=zs, quarantine=quarantine)
