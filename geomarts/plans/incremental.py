@@ -25,7 +25,7 @@ from geomarts.plans.refresh import USERS_FILES, ZONES_ORDER
 from geomarts.plans.workspace import fresh_dir
 from geomarts.sources import store, tables, versioned
 from geomarts.sources.events import EVENT_COLUMNS, MESSAGE
-from geomarts.sources.marts import write_mart
+from geomarts.sources.marts import read_mart, write_mart
 from geomarts.sources.zones import ZoneSet
 
 LATE_BATCH = "late"
@@ -108,7 +108,7 @@ def incremental_zones_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _merged_store(spark, data_dir)
     out = fresh_dir(spark, "zones_mart")
     write_mart(marts.zones_mart(_store_events(spark, root), tables.zones(spark, data_dir)), out, sort_by=ZONES_ORDER)
-    return spark.read.parquet(out)
+    return read_mart(spark, out)
 
 
 HISTORY_COLUMNS = ["user_id", "stay_no", "city", "valid_from", "valid_to", "is_current"]

@@ -1,11 +1,13 @@
 """The event store: the event log as delivered, batch by batch.
 
-Layout: ``<root>/batch=<id>/event_type=<type>/part-*.parquet``.  Each batch is
-one delivery.  A merge writes only the rows the store does not hold yet, into
-the folder of its own batch, replacing that folder whole.  Re-running the
-same batch therefore recomputes the same rows (the batch's own folder is not
-compared against) and rewrites them, so a rerun inserts nothing new and a
-restart after a stop replaces any partial write.
+Layout: ``<root>/batch=<id>/v=<n>-<attempt>/event_type=<type>/part-*.parquet``.
+Each batch is one delivery, kept as a versioned table (see
+``sources.versioned``).  A merge writes only the rows the store does not hold
+yet, as a new attempt of its own batch; readers take each batch's newest
+committed attempt.  Re-running the same batch recomputes the same rows (the
+batch's own rows are not compared against) and writes them as a newer
+attempt, so a rerun inserts nothing new, and a stopped run leaves only an
+uncommitted attempt that readers ignore.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geomarts.sources import versioned
 from geomarts.sources.events import EVENT_COLUMNS, LATE_EVENT_SCHEMA, PAYLOAD_SCHEMA
 
 STORE_COLUMNS = EVENT_COLUMNS + ["loaded_at"]
@@ -63,21 +66,37 @@ def new_rows(batch: DataFrame, store: DataFrame) -> DataFrame:
     return flat.join(held, cond, "left_anti").select(*STORE_COLUMNS)
 
 
+def _batch_paths(spark: SparkSession, root: str, exclude_batch: str | None) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    paths = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch=") and name != f"batch={exclude_batch}":
+            latest = versioned.latest_path(spark, st.getPath().toString())
+            if latest:
+                paths.append(latest)
+    return sorted(paths)
+
+
 def read_store(spark: SparkSession, root: str, exclude_batch: str | None = None) -> DataFrame:
-    """All rows of the store: ``event, date, lat, lon, event_type, loaded_at``
-    (and ``batch``).  ``exclude_batch`` leaves one batch out."""
+    """All rows of the store: ``event, date, lat, lon, event_type, loaded_at,
+    batch``, from each batch's newest committed attempt.  ``exclude_batch``
+    leaves one batch out."""
     schema = T.StructType(LATE_EVENT_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    df = spark.read.schema(schema).parquet(root)
-    if exclude_batch is not None:
-        df = df.where(F.col("batch") != F.lit(exclude_batch))
-    return df
+    paths = _batch_paths(spark, root, exclude_batch)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    return df.select(*[f.name for f in schema.fields])
 
 
 def write_batch(rows: DataFrame, root: str, batch_id: str) -> None:
-    """Replace the folder of one batch with ``rows``, partitioned by type."""
-    rows.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("event_type").parquet(
-        os.path.join(root, f"batch={batch_id}")
-    )
+    """Write ``rows`` as a new attempt of one batch, partitioned by type."""
+    versioned.write_version(rows.select(*STORE_COLUMNS), os.path.join(root, f"batch={batch_id}"), partition_by=["event_type"])
 
 
 def init_store(events: DataFrame, root: str) -> None:
