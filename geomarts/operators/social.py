@@ -52,25 +52,57 @@ def contact_pairs(events: DataFrame) -> DataFrame:
     return rows.select(both).distinct()
 
 
-def co_subscribers(edges: DataFrame) -> DataFrame:
-    """``user_left, user_right, shared_channels`` for every ordered pair of
-    different users with a common channel.  The output is quadratic in the
-    size of each channel by definition.
+def _both_directions(pairs: DataFrame, *payload: str) -> DataFrame:
+    """Each pair ``(a, b)`` with ``a < b`` as ``(a, b)`` and ``(b, a)``."""
+    return pairs.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("user_left"), F.col("user_right"), *payload),
+                F.struct(F.col("user_right").alias("user_left"), F.col("user_left").alias("user_right"), *payload),
+            )
+        )
+    )
 
-    The self-join on channel goes through ``grid_join``, so a busy channel's
-    pairs are spread over many tasks instead of one.
-    """
+
+def co_subscriber_pairs(edges: DataFrame) -> DataFrame:
+    """Unordered co-subscriber pairs ``user_left < user_right`` with
+    ``shared_channels``.  Only half of the quadratic pairs are shuffled and
+    counted; ``co_subscribers`` mirrors them afterwards."""
     subs = edges.select("channel", "subscriber").distinct()
     left = subs.select("channel", F.col("subscriber").alias("user_left"))
     right = subs.select("channel", F.col("subscriber").alias("user_right"))
     return (
         grid_join(left, right, ["channel"], ["user_left"], ["user_right"])
-        .where(F.col("user_left") != F.col("user_right"))
+        .where(F.col("user_left") < F.col("user_right"))
         .groupBy("user_left", "user_right")
         .agg(F.count(F.lit(1)).alias("shared_channels"))
     )
 
 
+def co_subscribers(edges: DataFrame) -> DataFrame:
+    """``user_left, user_right, shared_channels`` for every ordered pair of
+    different users with a common channel.  The output is quadratic in the
+    size of each channel by definition.
+
+    The self-join on channel goes through ``grid_join``, so a busy channel's
+    pairs are spread over many tasks instead of one, and only pairs with
+    ``user_left < user_right`` are shuffled and counted before mirroring.
+    """
+    return _both_directions(co_subscriber_pairs(edges), "shared_channels")
+
+
+def never_contacted_co_subscribers(events: DataFrame) -> DataFrame:
+    """Ordered co-subscriber pairs who never messaged each other, both
+    directions.  The anti join runs on unordered pairs against contacts
+    reduced to unordered pairs, then the survivors are mirrored."""
+    pairs = co_subscriber_pairs(subscription_edges(events)).select("user_left", "user_right")
+    rows = contact_rows(events)
+    contacts = rows.select(
+        F.least("sender", "recipient").alias("user_left"), F.greatest("sender", "recipient").alias("user_right")
+    ).distinct()
+    return _both_directions(pairs.join(contacts, ["user_left", "user_right"], "left_anti"))
+
+
 def never_contacted(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Pairs that never messaged each other in either direction.  Contacts
     are stored in both directions, so one anti join covers both."""
