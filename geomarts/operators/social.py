@@ -52,8 +52,9 @@ def contact_pairs(events: DataFrame) -> DataFrame:
     return rows.select(both).distinct()
 
 
-def _both_directions(pairs: DataFrame, *payload: str) -> DataFrame:
-    """Each pair ``(a, b)`` with ``a < b`` as ``(a, b)`` and ``(b, a)``."""
+def mirror_pairs(pairs: DataFrame, *payload: str) -> DataFrame:
+    """Each pair ``(a, b)`` with ``a < b`` as ``(a, b)`` and ``(b, a)``,
+    carrying the symmetric ``payload`` columns."""
     return pairs.select(
         F.inline(
             F.array(
@@ -88,7 +89,7 @@ def co_subscribers(edges: DataFrame) -> DataFrame:
     pairs are spread over many tasks instead of one, and only pairs with
     ``user_left < user_right`` are shuffled and counted before mirroring.
     """
-    return _both_directions(co_subscriber_pairs(edges), "shared_channels")
+    return mirror_pairs(co_subscriber_pairs(edges), "shared_channels")
 
 
 def never_contacted_co_subscribers(events: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def never_contacted_co_subscribers(events: DataFrame) -> DataFrame:
     contacts = rows.select(
         F.least("sender", "recipient").alias("user_left"), F.greatest("sender", "recipient").alias("user_right")
     ).distinct()
-    return _both_directions(pairs.join(contacts, ["user_left", "user_right"], "left_anti"))
+    return mirror_pairs(pairs.join(contacts, ["user_left", "user_right"], "left_anti"))
 
 
 def never_contacted(pairs: DataFrame, contacts: DataFrame) -> DataFrame:

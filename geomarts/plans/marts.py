@@ -85,16 +85,21 @@ def friend_candidates(
 
     A pair qualifies when both users' last positions lie within
     ``radius_km``, they share a channel and neither ever messaged the other.
-    The proximity join runs first, being the most selective.
+    The proximity join runs first, being the most selective.  Every test is
+    symmetric, so the joins run on unordered pairs (``user_left <
+    user_right``) and the survivors are mirrored at the end unless
+    ``undirected``; ``zone_id`` is then the city of each row's left user.
     """
     pos = positions(events, zones)
-    near = radius.pairs_within_radius(pos, radius_km=radius_km)
-    if undirected:
-        near = near.where(F.col("user_left") < F.col("user_right"))
-    edges = social.subscription_edges(events)
-    shared = social.shared_channels(near, edges)
-    contacts = social.contact_pairs(events)
+    near = radius.pairs_within_radius(pos, radius_km=radius_km).where(F.col("user_left") < F.col("user_right"))
+    shared = social.shared_channels(near, social.subscription_edges(events))
+    rows = social.contact_rows(events)
+    contacts = rows.select(
+        F.least("sender", "recipient").alias("user_left"), F.greatest("sender", "recipient").alias("user_right")
+    ).distinct()
     kept = social.never_contacted(shared, contacts)
+    if not undirected:
+        kept = social.mirror_pairs(kept, "distance_km", "shared_channels", "multiplicity")
     city = pos.select(F.col("user_id").alias("user_left"), F.col("city").alias("zone_id"))
     return kept.join(city, "user_left", "left")
 
