@@ -121,11 +121,21 @@ def parse_zones(zone_text: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class ZoneSet:
-    """Validated zones: the typed DataFrame and the same rows on the driver."""
+    """Validated zones on the driver, with the zone file they came from."""
 
-    frame: DataFrame
     zones: tuple[Zone, ...]
-    quarantine: DataFrame
+    text: DataFrame
+
+    @property
+    def frame(self) -> DataFrame:
+        """The zones as a DataFrame: ``zone_id, city, lat, lon, tz``."""
+        rows = [(z.zone_id, z.city, z.lat, z.lon, z.tz) for z in self.zones]
+        return self.text.sparkSession.createDataFrame(rows, ZONE_SCHEMA)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Rows of the zone file that do not parse, with the reason."""
+        return parse_zones(self.text)[1]
 
 
 def load_zones(zone_text: DataFrame, strict: bool = True) -> ZoneSet:
@@ -148,7 +158,4 @@ def load_zones(zone_text: DataFrame, strict: bool = True) -> ZoneSet:
         dup = sorted({i for i in ids if ids.count(i) > 1})
         raise ZoneFileError(f"repeated zone ids: {dup}")
     zs = tuple(sorted((Zone(r._zone_id, r._city, r._lat, r._lon, r.tz) for r in good), key=lambda z: z.zone_id))
-    spark = zone_text.sparkSession
-    frame = spark.createDataFrame([(z.zone_id, z.city, z.lat, z.lon, z.tz) for z in zs], ZONE_SCHEMA)
-    _, quarantine = parse_zones(zone_text)
-    return ZoneSet(frame=frame, zones=zs, quarantine=quarantine)
+    return ZoneSet(zones=zs, text=zone_text)
