@@ -20,20 +20,25 @@ from pyspark.sql import functions as F
 CHUNK_ID_BITS = 20
 
 
+# Chunk value standing in for NULL message ids: below every real chunk, as
+# NULL ids sort first in the trail order.
+NULL_CHUNK = -(2**63)
+
+
 def message_chunks(date: str = "date", message_id: str = "message_id", bits: int = CHUNK_ID_BITS) -> list[Column]:
     """Chunk keys for trails ordered by ``(date, message_id, ...)``.
 
     The day, then the message id shifted right by ``bits`` (a floor division,
     so it never decreases along the order).  NULL ids form their own chunk,
-    which sorts first in its day as NULL ids do.
+    which sorts first in its day as NULL ids do.  Both keys are non-null.
     """
-    return [F.col(date), F.shiftright(F.col(message_id), bits)]
+    return [F.col(date), F.coalesce(F.shiftright(F.col(message_id), bits), F.lit(NULL_CHUNK))]
 
 
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     carry: Sequence[str],
     chunks: Sequence[Column],
     prefix: str = "prev_",
@@ -42,35 +47,32 @@ def with_previous(
     just before in ``order`` among rows with the same ``key``; NULL on the
     first row of each key.
 
-    ``chunks`` must never decrease along ``order`` within a key; ascending
-    order sorts NULL chunk values first, so NULLs must come first in
-    ``order`` too.  Rows that tie on the whole order may come in any order
-    relative to each other.
+    ``order`` names columns compared ascending with NULLs first.  ``chunks``
+    must be non-null and never decrease along ``order`` within a key.  Rows
+    that tie on the whole order may come in any order relative to each
+    other, so ``carry`` should be determined by the order columns.
+
+    The rows are shuffled once, by key and chunk, for a ``lag`` inside each
+    chunk.  The last row of every chunk comes from a ``max_by`` aggregation
+    (combined map-side); a small window over those rows, one per chunk,
+    gives each chunk the tail of the chunk before it, which an equi-join on
+    the same keys hands to the chunk's first row.
     """
     key = list(key)
     chunk_names = [f"_chunk{i}" for i in range(len(chunks))]
+    sort = [F.col(c).asc_nulls_first() for c in order]
     d = df.withColumns(dict(zip(chunk_names, chunks)))
-    w_in = Window.partitionBy(*key, *chunk_names).orderBy(*order)
-    d = d.withColumns(
-        {
-            "_pos": F.row_number().over(w_in),
-            "_tail": F.lead(F.lit(True)).over(w_in).isNull(),
-            **{prefix + c: F.lag(F.col(c)).over(w_in) for c in carry},
-        }
-    )
-    w_chunk = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in chunk_names])
-    tails = d.where(F.col("_tail")).select(
-        *[F.col(k).alias("_k_" + k) for k in key],
-        *[F.col(c).alias("_t" + c) for c in chunk_names],
-        *[F.lag(F.col(c)).over(w_chunk).alias("_p_" + c) for c in carry],
+    w_in = Window.partitionBy(*key, *chunk_names).orderBy(*sort)
+    inner = d.withColumns(
+        {"_pos": F.row_number().over(w_in), **{"_lag_" + c: F.lag(F.col(c)).over(w_in) for c in carry}}
     )
-    heads = d.where(F.col("_pos") == 1).drop(*[prefix + c for c in carry])
-    cond = [heads[k].eqNullSafe(tails["_k_" + k]) for k in key] + [
-        heads[c].eqNullSafe(tails["_t" + c]) for c in chunk_names
-    ]
-    heads = heads.join(tails, cond, "left").select(
-        *heads.columns, *[F.col("_p_" + c).alias(prefix + c) for c in carry]
+    last = F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
+    tails = d.groupBy(*key, *chunk_names).agg(last.alias("_last"))
+    w_chunk = Window.partitionBy(*key).orderBy(*chunk_names)
+    before = tails.select(
+        *key, *chunk_names, *[F.lag(F.col("_last")[c]).over(w_chunk).alias("_tail_" + c) for c in carry]
     )
-    rest = d.where(F.col("_pos") > 1)
-    cols = [c for c in rest.columns if c not in ("_pos", "_tail", *chunk_names)]
-    return rest.select(*cols).unionByName(heads.select(*cols))
+    joined = inner.join(before, [*key, *chunk_names], "left")
+    first = F.col("_pos") == 1
+    prev = {prefix + c: F.when(first, F.col("_tail_" + c)).otherwise(F.col("_lag_" + c)) for c in carry}
+    return joined.withColumns(prev).select(*df.columns, *prev)

@@ -116,13 +116,7 @@ def city_steps(msgs: DataFrame) -> DataFrame:
     message_id, zone_id, lat, lon, from_city, to_city``.
     """
     trail = msgs.select("user_id", "date", "message_id", "zone_id", "lat", "lon", "city")
-    steps = with_previous(
-        trail,
-        key=["user_id"],
-        order=[F.col(c).asc_nulls_first() for c in MESSAGE_ORDER],
-        carry=["city"],
-        chunks=message_chunks(),
-    )
+    steps = with_previous(trail, key=["user_id"], order=MESSAGE_ORDER, carry=["city"], chunks=message_chunks())
     changes = steps.where(F.col("prev_city").isNotNull() & (F.col("city") != F.col("prev_city")))
     return changes.select(
         "user_id", "date", "message_id", "zone_id", "lat", "lon",
@@ -238,11 +232,7 @@ def message_steps(msgs: DataFrame, order: Sequence[str], distinct: bool = False)
     if distinct:
         trail = trail.distinct()
     steps = with_previous(
-        trail,
-        key=["user_id"],
-        order=[F.col(c).asc_nulls_first() for c in order],
-        carry=["message_id", "date", "lat", "lon"],
-        chunks=message_chunks(),
+        trail, key=["user_id"], order=order, carry=["message_id", "date", "lat", "lon"], chunks=message_chunks()
     )
     return steps.withColumn(
         "distance_km", haversine_km("prev_lat", "prev_lon", "lat", "lon")

@@ -77,7 +77,8 @@ def test_with_previous_equals_plain_lag(spark):
         rows.append((user, dt.date(2024, 1, rnd.randint(1, 5)), mid, rnd.random()))
     df = spark.createDataFrame(rows, "user_id int, date date, message_id int, v double").distinct()
     order = [F.col(c).asc_nulls_first() for c in ("date", "message_id", "v")]
-    chunked = with_previous(df, ["user_id"], order, ["v"], [F.col("date"), F.shiftright("message_id", 4)])
+    chunks = [F.col("date"), F.coalesce(F.shiftright("message_id", 4), F.lit(-(2**31)))]
+    chunked = with_previous(df, ["user_id"], ["date", "message_id", "v"], ["v"], chunks)
     w = Window.partitionBy("user_id").orderBy(*order)
     plain = df.withColumn("prev_v", F.lag("v").over(w))
     cols = ["user_id", "date", "message_id", "v", "prev_v"]
