@@ -76,6 +76,11 @@ def pagerank(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    # Edges and ranks are hash-partitioned the same way on the vertex id and
+    # checkpointed with that partitioning, so each round's join of ranks
+    # with out-edges needs no shuffle; only the contributions move.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.repartition(parts, "src").checkpoint()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     vertices = vertices.join(out_deg, vertices["id"] == out_deg["src"], "left").select(
@@ -86,7 +91,7 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "user_id bigint, rank double")
     base = (1.0 - damping) / n
-    ranks = vertices.select("id", "deg", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = vertices.select("id", "deg", F.lit(1.0 / n).alias("rank")).repartition(parts, "id").checkpoint()
     dangling = stats[1] / n
     for _ in range(max_iterations):
         contrib = (
