@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.plans.workspace import ensure_checkpoint_dir
+from geomarts.plans.workspace import ensure_checkpoint_dir, materialize
+
 
 def undirected_edges(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, de-duplicated: ``src, dst``."""
@@ -27,32 +28,48 @@ def undirected_edges(pairs: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return pairs.select(both).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex with the least vertex id of its component.
 
     ``edges`` holds ``src, dst`` in both directions (self loops allowed,
-    they make a lone vertex).  Each round every vertex takes the least label
-    among itself and its neighbours, then jumps to its label's label, which
-    roughly halves the distance labels still have to travel.  Stops when no
-    label changes.  Returns ``user_id, component``.
+    they make a lone vertex).  Works by contraction: each round gives every
+    vertex a new pseudo-random priority, moves it to the best vertex among
+    itself and its neighbours, and keeps only the edges between different
+    targets.  Random priorities shrink any graph, long chains included, by a
+    constant factor a round, so the loop ends after about the logarithm of
+    the vertex count; it runs until no edge is left.  Each round's moves are
+    written out, and composing them gives every vertex its final target.
+    Returns ``user_id, component``.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    edges = edges.where(F.col("src") != F.col("dst")).checkpoint()
-    for i in range(max_iterations):
-        spread = edges.join(labels, edges["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        best = spread.union(labels).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.alias("v").join(best.alias("l"), F.col("v.label") == F.col("l.id")).select(
-            F.col("v.id").alias("id"), F.least(F.col("v.label"), F.col("l.label")).alias("label")
-        )
-        new = hop.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component"))
+    left = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "components_edges")
+    moves = []
+    while not left.isEmpty():
+        salt = F.lit(len(moves))
+
+        def ranked(name: str):
+            return F.struct(F.xxhash64(F.col(name), salt).alias("p"), F.col(name).alias("v"))
+
+        best = left.groupBy("src").agg(F.min(ranked("dst")).alias("b"))
+        move = best.select(F.col("src").alias("id"), F.least(F.col("b"), ranked("src"))["v"].alias("to"))
+        move = materialize(move, "components_moves")
+        moves.append(move)
+        a, b = move.toDF("src", "a"), move.toDF("dst", "b")
+        left = left.join(a, "src").join(b, "dst").where(F.col("a") != F.col("b"))
+        left = materialize(left.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "components_edges")
+    if not moves:
+        return vertices.select(F.col("id").alias("user_id"), F.col("id").alias("component"))
+    final = moves.pop()
+    while moves:
+        later = final.toDF("to", "end")
+        final = moves.pop().join(later, "to", "left").select("id", F.coalesce("end", "to").alias("to"))
+        final = materialize(final, "components_targets")
+    ids = final.groupBy("to").agg(F.min("id").alias("least"))
+    ids = materialize(ids.select("to", F.least("to", "least").alias("component")), "components_ids")
+    labels = final.join(ids, "to").select("id", "component")
+    return vertices.join(labels, "id", "left").select(
+        F.col("id").alias("user_id"), F.coalesce("component", "id").alias("component")
+    )
 
 
 def pagerank(

@@ -35,6 +35,18 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_components_of_a_long_shuffled_chain(spark):
+    ids = list(range(1000))
+    random.Random(3).shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    labels = connected_components(undirected_edges(df, "a", "b"))
+    assert {(r.component, r["count"]) for r in labels.groupBy("component").count().collect()} == {(0, 1000)}
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_pagerank_matches_power_iteration(spark):
     pairs = sorted({(a, b) for a, b in _random_edges(2, n=30, m=80) if a != b})
     df = spark.createDataFrame(pairs, "src long, dst long")
