@@ -6,10 +6,13 @@ DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import exact_dedup
+from geomarts.llm import decontaminate, exact_dedup, packing, sharding, token_counts
+from geomarts.plans.workspace import materialize
 from geomarts.sources.tables import table_path
 
 
@@ -20,3 +23,55 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another's text: ``doc_id, keep_id, group_size, kept, text_sha256``."""
     return exact_dedup.mark_copies(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items.
+
+    ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``.
+    """
+    docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    found = decontaminate.find_passages(docs, items, ["doc_id"])
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        decontaminate.marked_words(F.col("spans")).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated(F.col("spans"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's tokens go in sequences of 1024.
+
+    ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.cut_documents(_table(spark, data_dir, "documents"), path, end_id=2)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(materialize(pieces, "pieces"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 4096) -> DataFrame:
+    """Length of every document: ``doc_id, n_bytes, n_tokens, over_limit``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """All documents in random order in shards of equal row counts.
+
+    ``doc_id, size`` (UTF-8 bytes plus 1)``, text_crc32, law, shard, slot, grown_shard``.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffle_into_shards(_table(spark, data_dir, "documents"), shards).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
