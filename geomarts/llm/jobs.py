@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontaminate, exact_dedup, packing, sharding, token_counts
+from geomarts.llm import decontaminate, exact_dedup, near_dedup, packing, sharding, token_counts
 from geomarts.plans.workspace import materialize
 from geomarts.sources.tables import table_path
 
@@ -75,3 +75,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share 80 % of their word pairs, as groups: ``doc_id, n_shingles, component_id, kept``."""
+    return near_dedup.near_groups(_table(spark, data_dir, "documents"), shingle=2).withColumnRenamed("id", "doc_id")
