@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontaminate, exact_dedup, near_dedup, packing, sharding, token_counts
+from geomarts.llm import chat, decontaminate, exact_dedup, near_dedup, packing, sharding, token_counts, warc
 from geomarts.plans.workspace import materialize
 from geomarts.sources.tables import table_path
 
@@ -80,3 +80,39 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share 80 % of their word pairs, as groups: ``doc_id, n_shingles, component_id, kept``."""
     return near_dedup.near_groups(_table(spark, data_dir, "documents"), shingle=2).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages, written to web archives and read back from them.
+
+    ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
+    """
+    folder = warc.write_archives(warc.page_records(_table(spark, data_dir, "pages")))
+    records = warc.read_archives(warc.normalise(spark, folder))
+    whole = F.col("record_type") == "response"
+    return records.select(
+        warc.page_id(F.col("record_id")).alias("page_id"),
+        F.when(whole, F.length("payload").cast("long")).otherwise(F.col("full_length")).alias("payload_bytes"),
+        F.when(whole, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"),
+        "record_type",
+        warc.page_id(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations (``conv_id, turn, role, text``) as training texts, measured on what is read back.
+
+    ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``.
+    """
+    texts = materialize(chat.conversations(materialize(chat.threads_of_turns(turns), "messages")), "conversations")
+    turns_read = chat.read_turns(F.col("formatted"))
+    said = F.array_join(F.transform(turns_read, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = chat.read_loss(F.col("formatted"), F.col("loss"))
+    return texts.select(
+        F.col("thread").alias("conv_id"),
+        F.size(turns_read).cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
