@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import chat, decontaminate, exact_dedup, near_dedup, packing, sharding, token_counts, warc
+from geomarts.llm import chat, decontaminate, exact_dedup, near_dedup, packing, pii, quality, sharding, token_counts, warc
 from geomarts.plans.workspace import materialize
 from geomarts.sources.tables import table_path
 
@@ -116,3 +116,30 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2(loss, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document.
+
+    ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``; the counts and
+    the digest are of the fixed patterns, ``spans`` lists all as ``kind:start:end``.
+    """
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+    kinds = F.array(*[F.lit(k) for k in pii.KINDS])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(i).alias(f"n_{k}") for i, k in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality: ``doc_id, expected_grade`` (0 toxic, 1 poor, 2 good)``, good, kept``."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.fit_ratings(docs, quality.grades_of_labels(_table(spark, data_dir, "labels")), n_grades=3)
+    good = F.element_at("tails", -1)
+    return quality.rate(docs, model, ["doc_id"]).select("row.doc_id", "expected_grade", good.alias("good"), (good >= 0.5).alias("kept"))
