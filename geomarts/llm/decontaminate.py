@@ -264,7 +264,7 @@ def remove_passages(
 
     @F.udf("string")
     def cut(text, spans):
-        return cut_passages(text, [(s["start"], s["end"]) for s in spans])
+        return cut_passages(text, [(s["start"], s["end"]) for s in spans]) if spans else text
 
     text = F.col("row")[text_col]
     new = F.when(F.size("gone") > 0, cut(text, "gone")).otherwise(text)
