@@ -40,6 +40,12 @@ def month_start(date) -> Column:
     return F.trunc(_col(date), "month")
 
 
+def hour_start(time) -> Column:
+    """The full hour on or before a ``timestamp_ntz``, whatever the session's timezone."""
+    time = _col(time)
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def local_time(utc_time, tz) -> Column:
     """Wall-clock time in timezone ``tz`` of a UTC ``timestamp_ntz``.
 

@@ -159,14 +159,3 @@ def zone_week_over_week(tagged: DataFrame) -> DataFrame:
     joined = weekly.join(prev, ["zone_id", "week"], "left")
     prev_n = F.coalesce(F.col("prev_messages"), F.lit(0)).cast("bigint")
     return joined.select("zone_id", "week", "messages", prev_n.alias("prev_messages"), (F.col("messages") - prev_n).alias("change"))
-
-
-def hourly_local_activity(msgs: DataFrame) -> DataFrame:
-    """``zone_id, local_hour, messages``: located messages per hour of the
-    zone's local day; rows without a parsed instant or zone timezone skipped."""
-    from geomarts.functions.time import local_time
-
-    timed = msgs.where(F.col("datetime").isNotNull() & F.col("tz").isNotNull())
-    return timed.groupBy("zone_id", F.hour(local_time("datetime", "tz")).alias("local_hour")).agg(
-        F.count(F.lit(1)).alias("messages")
-    )

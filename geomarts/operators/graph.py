@@ -76,7 +76,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-6,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank over a directed graph of distinct ``src, dst`` edges.
 
@@ -110,7 +109,7 @@ def pagerank(
     base = (1.0 - damping) / n
     ranks = vertices.select("id", "deg", F.lit(1.0 / n).alias("rank")).repartition(parts, "id").checkpoint()
     dangling = stats[1] / n
-    for _ in range(max_iterations):
+    while True:
         contrib = (
             ranks.where(F.col("deg") > 0)
             .join(edges, ranks["id"] == edges["src"])

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.plans.workspace import materialize
+
 PAIRS_PER_CELL = 2_000_000
 
 
@@ -38,12 +40,16 @@ def grid_join(
     n_left = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
     n_right = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
     side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_nl") * F.col("_nr") / F.lit(float(pairs_per_cell)))))
-    grid = n_left.join(n_right, keys).select(*keys, side.cast("int").alias("_g"))
+    # Only hot keys are looked up.  They are few, and stored first so that
+    # adaptive execution can split the lookup of a hot key as well.
+    grid = n_left.join(n_right, keys).select(*keys, side.cast("int").alias("_g")).where(F.col("_g") > 1)
+    grid = materialize(grid, "hot_keys")
+    one = F.coalesce("_g", F.lit(1))
     spread = F.explode(F.sequence(F.lit(0), F.col("_g") - 1))
-    lrows = left.join(grid, keys).select(
+    lrows = left.join(grid, keys, "left").withColumn("_g", one).select(
         "*", F.pmod(F.xxhash64(*left_hash), F.col("_g")).cast("int").alias("_i")
     ).withColumn("_j", spread).drop("_g")
-    rrows = right.join(grid, keys).select(
+    rrows = right.join(grid, keys, "left").withColumn("_g", one).select(
         "*", F.pmod(F.xxhash64(*right_hash), F.col("_g")).cast("int").alias("_j")
     ).withColumn("_i", spread).drop("_g")
     return lrows.join(rrows, [*keys, "_i", "_j"]).drop("_i", "_j")

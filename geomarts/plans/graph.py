@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import graph, social
+from geomarts.plans.workspace import materialize
 from geomarts.sources import tables
 
 
@@ -16,8 +17,8 @@ def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = social.contact_rows(tables.events(spark, data_dir, event_type="message"))
     edges = graph.undirected_edges(rows, "sender", "recipient")
-    labels = graph.connected_components(edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labels = materialize(graph.connected_components(edges), "communities")
+    sizes = materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "community_sizes")
     return labels.join(sizes, "component").select("user_id", "component", "size")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from geomarts.operators import trails
 from geomarts.plans import marts
 from geomarts.plans.refresh import USERS_FILES, ZONES_ORDER
-from geomarts.plans.workspace import fresh_dir
+from geomarts.plans.workspace import fresh_dir, materialize
 from geomarts.sources import store, tables, versioned
 from geomarts.sources.events import EVENT_COLUMNS, MESSAGE
 from geomarts.sources.marts import read_mart, write_mart
@@ -72,7 +72,7 @@ def update_users_mart(
 ) -> DataFrame:
     """The users mart after a delivery: touched users recomputed from all
     events, the others kept from ``previous``."""
-    touched = touched_senders(batch)
+    touched = materialize(touched_senders(batch), "touched_users")
     fresh = marts.users_mart(_events_of(all_events, touched), zones)
     kept = previous.join(touched, "user_id", "left_anti")
     return kept.unionByName(fresh.select(*marts.USERS_COLUMNS))

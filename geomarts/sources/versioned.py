@@ -33,6 +33,17 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and host, as its file system writes it."""
+    _, p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def _committed(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
     """``(version, commit time, path)`` of every committed attempt."""
     jvm, p, fs = _fs(spark, root)

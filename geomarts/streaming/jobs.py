@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geomarts.functions.time import parse_event_datetime
+from geomarts.functions.time import hour_start, parse_event_datetime
 from geomarts.operators import activity, social, trails
 from geomarts.plans.workspace import fresh_dir
 from geomarts.sources import tables
@@ -27,18 +27,30 @@ from geomarts.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, LATE_EVENT_SCHE
 from geomarts.sources.zones import ZoneSet
 from geomarts.sources import versioned
 
-FILES_PER_TRIGGER = 1
+FILES_PER_BATCH = 1000
 
 
-def event_stream(spark: SparkSession, folder: str, pattern: str | None = None, schema=EVENT_SCHEMA) -> DataFrame:
+def event_stream(
+    spark: SparkSession, folder: str, pattern: str | None = None, schema=EVENT_SCHEMA, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Events arriving as Parquet files in ``folder`` (optionally only files
-    whose name matches ``pattern``), one file per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    whose name matches ``pattern``), at most ``files_per_batch`` in a micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
 
 
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema=EVENT_SCHEMA, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A table of ``data_dir`` as a stream, whether it is one file or a folder of files."""
+    path = tables.table_path(data_dir, name)
+    if versioned.is_folder(spark, path):
+        return event_stream(spark, path, schema=schema, files_per_batch=files_per_batch)
+    return event_stream(spark, data_dir, os.path.basename(path), schema, files_per_batch)
+
+
 def _upsert_into(root: str, keys):
     def write(batch: DataFrame, batch_id: int) -> None:
         versioned.upsert(batch, batch_id, root, keys)
@@ -75,7 +87,7 @@ def run_hourly_zone_messages(stream: DataFrame, zones: ZoneSet, out: str, checkp
         (F.col("event_type") == F.lit(MESSAGE)) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     ).select(parse_event_datetime(e["datetime"]).alias("t"), "lat", "lon")
     rows = tag_nearest_zone(rows.where(F.col("t").isNotNull()), zones, columns=("zone_id",))
-    counts = rows.groupBy("zone_id", F.date_trunc("hour", "t").cast("timestamp_ntz").alias("hour_start")).agg(
+    counts = rows.groupBy("zone_id", hour_start("t").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -106,7 +118,7 @@ def _run(query: StreamingQuery) -> None:
 def stream_zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly per-zone counts kept current as the event log streams in."""
     work = fresh_dir(spark, "stream_zone_weekly")
-    src = event_stream(spark, data_dir, "geo_events.parquet")
+    src = table_stream(spark, data_dir, "geo_events")
     _run(run_zone_weekly_activity(src, tables.zones(spark, data_dir), os.path.join(work, "out"), os.path.join(work, "chk")))
     return versioned.read_latest(spark, os.path.join(work, "out")).select(
         "week", "zone_id", "messages", "reactions", "subscriptions"
@@ -116,7 +128,7 @@ def stream_zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_current_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current city kept up to date as messages stream in."""
     work = fresh_dir(spark, "stream_current_city")
-    src = event_stream(spark, data_dir, "geo_events.parquet")
+    src = table_stream(spark, data_dir, "geo_events")
     _run(run_current_city(src, tables.zones(spark, data_dir), os.path.join(work, "out"), os.path.join(work, "chk")))
     return versioned.read_latest(spark, os.path.join(work, "out")).select("user_id", "act_city")
 
@@ -124,7 +136,7 @@ def stream_current_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_zone_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per zone and UTC hour, revised as late rows stream in."""
     work = fresh_dir(spark, "stream_hourly")
-    src = event_stream(spark, data_dir, "geo_events.parquet")
+    src = table_stream(spark, data_dir, "geo_events")
     _run(run_hourly_zone_messages(src, tables.zones(spark, data_dir), os.path.join(work, "out"), os.path.join(work, "chk")))
     return versioned.read_latest(spark, os.path.join(work, "out")).select("zone_id", "hour_start", "messages")
 
@@ -132,8 +144,8 @@ def stream_hourly_zone_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events of the log and the late delivery, each emitted once."""
     work = fresh_dir(spark, "stream_dedup")
-    first = event_stream(spark, data_dir, "geo_events.parquet")
-    late = event_stream(spark, data_dir, "geo_events_late.parquet", schema=LATE_EVENT_SCHEMA).select(*EVENT_COLUMNS)
+    first = table_stream(spark, data_dir, "geo_events")
+    late = table_stream(spark, data_dir, "geo_events_late", schema=LATE_EVENT_SCHEMA).select(*EVENT_COLUMNS)
     out = os.path.join(work, "out")
     _run(run_dedup_events(first.unionByName(late), out, os.path.join(work, "chk")))
     return spark.read.schema(EVENT_SCHEMA).parquet(out).select(*EVENT_COLUMNS)
@@ -142,7 +154,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact graph grown as messages stream in."""
     work = fresh_dir(spark, "stream_contacts")
-    src = event_stream(spark, data_dir, "geo_events.parquet")
+    src = table_stream(spark, data_dir, "geo_events")
     out = os.path.join(work, "out")
     _run(run_contact_pairs(src, out, os.path.join(work, "chk")))
     return spark.read.parquet(out).select("user_left", "user_right")

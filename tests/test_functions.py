@@ -83,3 +83,16 @@ def test_md5_prefix_matches_python(spark):
     want = [int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) for i in ids]
     assert got == want
     assert df.select(md5_prefix_u32(F.lit(None).cast("bigint"))).first()[0] is None
+
+
+def test_hours_do_not_depend_on_the_session_timezone(spark):
+    from geomarts.functions.time import hour_start
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.createDataFrame([("2022-03-13 02:30:00",), ("2022-03-13 03:30:00",)], "t string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # the clock goes from 2 to 3 that day
+        hours = [str(r[0]) for r in times.select(hour_start(F.col("t").cast("timestamp_ntz"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == ["2022-03-13 02:00:00", "2022-03-13 03:00:00"]

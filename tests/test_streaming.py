@@ -55,3 +55,13 @@ def test_contact_pairs_stream_emits_each_pair_once(spark, scratch, sf001):
     pairs = spark.read.parquet(out)
     assert pairs.count() == pairs.distinct().count()
     assert pairs.where(F.col("user_left").isNull()).count() == 0
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, scratch, sf001):
+    folder = os.path.join(scratch, "folder_tables")
+    for name in ("geo_events", "geo_events_late", "geo_cities"):
+        spark.read.parquet(tables.table_path(sf001, name)).repartition(3).write.parquet(tables.table_path(folder, name))
+    for job in (jobs.stream_dedup_events, jobs.stream_hourly_zone_messages):
+        one, many = job(spark, sf001), job(spark, folder)
+        assert one.count() > 0
+        assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
