@@ -23,6 +23,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ CAPACITY = 1024
 #: Pieces of one length that are numbered in one task, about.
 ROWS_PER_TASK = 200_000
 
+WORDS_AT_ONCE = 200
+
 _BREAK = re.compile(r"(?<=\S) ")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
@@ -55,10 +58,38 @@ class TextIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words = WordValues(self._encode)
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin with a space
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ".,"}
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        """Token ids of each word.
+
+        A full stop or comma after a letter is a token of its own, so such
+        words share the ids of the word without it.
+        """
+        known = self.words.known
+        stems = {w: w[:-1] for w in words if len(w) > 2 and w[-1] in self.marks and w[-2].isalpha()}
+        found = self._encode_each({w for w in words if w not in stems} | {w for w in stems.values() if w not in known})
+        for w, stem in stems.items():
+            found[w] = (found.get(stem) or known[stem]) + self.marks[w[-1]]
+        return [found[w] for w in words]
+
+    def _encode_each(self, words: set[str]) -> dict[str, bytes]:
+        """Words with one space, in front, are encoded many at once: a space opens each one's first token."""
+        found: dict[str, bytes] = {}
+        joined = [w for w in words if len(w) > 1 and w[0] == " " and " " not in w[1:]]
+        groups = [joined[i : i + WORDS_AT_ONCE] for i in range(0, len(joined), WORDS_AT_ONCE)]
+        for group, x in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(x.ids, "<u4")
+            data, ends = ids.tobytes(), [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            found.update(zip(group, (data[a:b] for a, b in pairwise(ends)), strict=True))
+        rest = [w for w in words if w not in found]
+        for w, x in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            found[w] = np.array(x.ids, "<u4").tobytes()
+        return found
 
     def of(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
