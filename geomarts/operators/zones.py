@@ -1,11 +1,10 @@
 """Nearest-zone tagging: give every point the zone whose centre is closest.
 
-The zone table is a small dimension (a few dozen town centres), validated and
-bounded by ``sources.zones.load_zones``.  Instead of joining every event with
-every zone, the zones are written into the plan as literals and each row
-picks its nearest centre as the largest of its per-zone dot products.  The
-fact table is never shuffled or expanded, and the arithmetic is compiled to
-generated code.
+The zone table is a small dimension (town centres), validated by
+``sources.zones.load_zones``.  Instead of joining every event with every zone,
+the zones are written into the plan as literals and each row picks its nearest
+centre as the largest of its per-zone dot products.  The fact table is never
+shuffled or expanded, and the arithmetic is compiled to generated code.
 """
 
 from __future__ import annotations
@@ -18,6 +17,11 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import haversine_km, unit_vector
 from geomarts.sources.zones import Zone, ZoneSet
 
+#: Dot products closer than this may rank two centres wrongly: rounding moves
+#: each by less than 1e-15.
+NEARLY_EQUAL = 1e-13
+
+
 def _zones(zones: ZoneSet | Sequence[Zone]) -> tuple[Zone, ...]:
     return zones.zones if isinstance(zones, ZoneSet) else tuple(zones)
 
@@ -63,10 +67,10 @@ def tag_nearest_zone(
 
     For unit vectors the squared chord is ``2 - 2 p.z``, so the nearest
     centre is the one with the largest dot product with the point: three
-    multiplications per zone.  ``array_max`` finds the largest and
-    ``array_position`` the first zone (lowest id) reaching it, so equal
-    distances go to the lowest zone id.  Both run as compact loops in
-    generated code, whatever the number of zones.
+    multiplications per zone, compared in compact loops of generated code.
+    Only where a second centre comes within rounding of the largest are the
+    haversine distances of those centres compared; equal distances go to the
+    lowest zone id.
     """
     zs = tuple(sorted(_zones(zones), key=lambda z: z.zone_id))
     values = {
@@ -92,8 +96,18 @@ def tag_nearest_zone(
         f"_ux * {_double(zx)} + _uy * {_double(zy)} + _uz * {_double(zz)}" for zx, zy, zz in map(_zone_vector, zs)
     )
     tmp = tmp.withColumn("_dots", F.expr(f"array({dots})"))
-    # 1-based position of the first (lowest zone id) largest dot product.
-    idx = F.array_position(F.col("_dots"), F.array_max(F.col("_dots"))).cast("int")
+    best = F.array_max("_dots")
+    others = F.array_remove("_dots", best)
+    alone = (F.size(others) == len(zs) - 1) & (F.coalesce(F.array_max(others), F.lit(-2.0)) < best - NEARLY_EQUAL)
+    lats, lons = (F.expr(f"array({', '.join(_double(v) for v in values[c][0])})") for c in ("zone_lat", "zone_lon"))
+
+    def candidate(dot, i):
+        km = haversine_km(F.col(lat), F.col(lon), F.get(lats, i), F.get(lons, i))
+        return F.when(dot >= best - NEARLY_EQUAL, F.struct(km.alias("km"), (i + 1).alias("at")))
+
+    # 1-based position in order of zone ids.
+    nearest = F.array_min(F.transform("_dots", candidate))["at"]
+    idx = F.when(alone, F.array_position("_dots", best).cast("int")).otherwise(nearest)
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     out = []
     for c in dict.fromkeys(wanted):

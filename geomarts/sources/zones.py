@@ -8,6 +8,7 @@ out of the zones and reported in a quarantine table with a reason.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +38,9 @@ ZONE_SCHEMA = T.StructType(
     ]
 )
 
-# Zones are inlined into the plan as literals (see operators.zones), so their
-# number must stay small.  Larger zone tables are refused with a clear error.
-MAX_ZONES = 1024
-
 
 class ZoneFileError(ValueError):
-    """The zone file has repeated ids, unparsable rows or too many zones."""
+    """The zone file has repeated ids or unparsable rows."""
 
 
 @dataclass(frozen=True)
@@ -141,21 +138,18 @@ class ZoneSet:
 def load_zones(zone_text: DataFrame, strict: bool = True) -> ZoneSet:
     """Parse and validate zones and bring them to the driver.
 
-    Fails on repeated zone ids and on more than ``MAX_ZONES`` rows.  With
-    ``strict`` it also fails when any row does not parse.  One bounded job
-    (at most ``MAX_ZONES + 1`` rows) reads the file.
+    Fails on repeated zone ids.  With ``strict`` it also fails when any row
+    does not parse.  The zone table describes towns and does not grow with the
+    events; ``operators.zones`` writes it into the plan.
     """
-    typed = _reasons(zone_text)
-    rows = typed.limit(MAX_ZONES + 1).collect()
-    if len(rows) > MAX_ZONES:
-        raise ZoneFileError(f"more than {MAX_ZONES} zone rows; the zone table must stay small")
+    rows = _reasons(zone_text).collect()
     bad = [r for r in rows if r.reason is not None]
     if strict and bad:
         raise ZoneFileError(f"zone rows do not parse: {[(r.id, r.reason) for r in bad[:5]]}")
     good = [r for r in rows if r.reason is None]
     ids = [r._zone_id for r in good]
     if len(ids) != len(set(ids)):
-        dup = sorted({i for i in ids if ids.count(i) > 1})
+        dup = sorted(i for i, n in Counter(ids).items() if n > 1)
         raise ZoneFileError(f"repeated zone ids: {dup}")
     zs = tuple(sorted((Zone(r._zone_id, r._city, r._lat, r._lon, r.tz) for r in good), key=lambda z: z.zone_id))
     return ZoneSet(zones=zs, text=zone_text)

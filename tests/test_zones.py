@@ -1,3 +1,6 @@
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +51,37 @@ def test_nearest_zone_rules(spark):
     assert out[3].distance_km is None
 
 
+def test_points_midway_between_centres_get_the_lower_id(spark):
+    zones = [Zone(i * 5 + j + 1, "Z", -32.0 + 2 * i, 140.0 + 2 * j, None) for i in range(5) for j in range(5)]
+    rows = [event(lat=-32.0 + 2 * i, lon=141.0 + 2 * j, message_id=i * 5 + j + 1) for i in range(5) for j in range(4)]
+    rows += [event(lat=-31.0 + 2 * i, lon=140.0 + 2 * j, message_id=i * 5 + j + 1) for i in range(4) for j in range(5)]
+    got = nearest_zone(events_df(spark, rows), zones).collect()
+
+    def km(r, z):
+        a, b = math.radians(r.lat), math.radians(z.lat)
+        h = math.sin(math.radians(z.lat - r.lat) / 2) ** 2
+        return h + math.cos(a) * math.cos(b) * math.sin(math.radians(z.lon - r.lon) / 2) ** 2
+
+    assert [r.zone_id for r in got] == [min(zones, key=lambda z: (km(r, z), z.zone_id)).zone_id for r in got]
+    assert all(r.zone_id == r.message_id for r in got[:20])
+
+
+def test_thousands_of_zones_match_brute_force(spark):
+    rng = random.Random(3)
+    zones = [Zone(i + 1, f"Z{i}", rng.uniform(-90, 90), rng.uniform(-180, 180), None) for i in range(2000)]
+    rows = [event(lat=rng.uniform(-90, 90), lon=rng.uniform(-180, 180)) for _ in range(300)]
+
+    def km(r, z):
+        a, b = math.radians(r.lat), math.radians(z.lat)
+        h = math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(z.lon - r.lon) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(h))
+
+    for r in nearest_zone(events_df(spark, rows), zones).collect():
+        best = min(zones, key=lambda z: km(r, z))
+        assert (r.zone_id, r.city) == (best.zone_id, best.city)
+        assert r.distance_km == pytest.approx(km(r, best))
+
+
 def test_empty_zone_table_gives_nulls(spark):
     out = nearest_zone(events_df(spark, [event(lat=0.0, lon=0.0)]), []).collect()
     assert out[0].zone_id is None and out[0].city is None and out[0].distance_km is None
