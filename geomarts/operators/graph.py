@@ -72,10 +72,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+#: Out-edges of one vertex that stay together in PageRank.
+PIECE_EDGES = 1_000_000
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-6,
+    piece_edges: int = PIECE_EDGES,
 ) -> DataFrame:
     """PageRank over a directed graph of distinct ``src, dst`` edges.
 
@@ -92,12 +97,16 @@ def pagerank(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    # Edges and ranks are hash-partitioned the same way on the vertex id and
-    # checkpointed with that partitioning, so each round's join of ranks
-    # with out-edges needs no shuffle; only the contributions move.
+    # A vertex with very many out-edges has them dealt into pieces, and each
+    # piece gets a copy of its rank.  The pieces are checkpointed hash-partitioned,
+    # so a round moves only ranks and contributions, never the edges.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.repartition(parts, "src").checkpoint()
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    out_deg = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")), "out_degrees")
+    pieces = F.ceil(F.col("deg") / piece_edges).cast("int")
+    hot = out_deg.where(F.col("deg") > piece_edges).select("src", pieces.alias("pieces"))
+    piece = F.pmod(F.xxhash64("dst"), F.coalesce("pieces", F.lit(1))).cast("int")
+    edges = edges.join(hot, "src", "left").select("src", "dst", piece.alias("piece"))
+    edges = edges.repartition(parts, "src", "piece").checkpoint()
     vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     vertices = vertices.join(out_deg, vertices["id"] == out_deg["src"], "left").select(
         "id", F.coalesce(F.col("deg"), F.lit(0)).alias("deg")
@@ -110,12 +119,12 @@ def pagerank(
     ranks = vertices.select("id", "deg", F.lit(1.0 / n).alias("rank")).repartition(parts, "id").checkpoint()
     dangling = stats[1] / n
     while True:
-        contrib = (
-            ranks.where(F.col("deg") > 0)
-            .join(edges, ranks["id"] == edges["src"])
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow"))
+        shares = ranks.where(F.col("deg") > 0).select(
+            F.col("id").alias("src"),
+            (F.col("rank") / F.col("deg")).alias("share"),
+            F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
         )
+        contrib = edges.join(shares, ["src", "piece"]).groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))
         new = ranks.join(contrib, "id", "left").select("id", "deg", new_rank.alias("rank"), F.col("rank").alias("_old"))
         new = new.checkpoint()

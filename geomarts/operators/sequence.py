@@ -1,4 +1,4 @@
-"""Previous-row lookups along long ordered trails, split into bounded chunks.
+"""Previous rows and positions along long ordered trails, split into bounded chunks.
 
 A plain ``lag`` over ``Window.partitionBy(user)`` sends every row of a user
 to one task.  One busy account can hold a large share of all rows, so that
@@ -76,3 +76,20 @@ def with_previous(
     first = F.col("_pos") == 1
     prev = {prefix + c: F.when(first, F.col("_tail_" + c)).otherwise(F.col("_lag_" + c)) for c in carry}
     return joined.withColumns(prev).select(*df.columns, *prev)
+
+
+def with_position(df: DataFrame, key: Sequence[str], order: Sequence[str], chunks: Sequence[Column], name: str) -> DataFrame:
+    """Attach the 1-based position of every row in ``order`` among rows with the same ``key``.
+
+    ``chunks`` are as in ``with_previous``: rows are numbered inside their
+    chunk, and the sizes of the key's earlier chunks are added.  ``df`` is
+    read twice, so it should be a stored table.
+    """
+    chunk_names = [f"_chunk{i}" for i in range(len(chunks))]
+    d = df.withColumns(dict(zip(chunk_names, chunks)))
+    inside = Window.partitionBy(*key, *chunk_names).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    earlier = Window.partitionBy(*key).orderBy(*chunk_names).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = d.groupBy(*key, *chunk_names).agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select(*key, *chunk_names, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    numbered = d.withColumn("_pos", F.row_number().over(inside)).join(before, [*key, *chunk_names])
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_pos")).alias(name))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
 from geomarts.functions.time import local_time
-from geomarts.operators.sequence import message_chunks, with_previous
+from geomarts.operators.sequence import message_chunks, with_position, with_previous
 from geomarts.operators.zones import tag_nearest_zone
+from geomarts.plans.workspace import materialize
 from geomarts.sources.events import message_events
 from geomarts.sources.zones import Zone, ZoneSet
 
@@ -129,14 +130,14 @@ def city_changes(msgs: DataFrame) -> DataFrame:
 
     Columns: ``user_id, seq, date, message_id, from_city, to_city, zone_id,
     lat, lon`` where ``seq`` is the 1-based position among the user's
-    changes.  The numbering window holds one user's changes, not their
-    messages.
+    changes.  Changes are numbered by chunks of the trail, so no task holds
+    all changes of a busy user.
     """
-    changes = city_steps(msgs)
-    w = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in MESSAGE_ORDER])
-    return changes.select(
+    changes = materialize(city_steps(msgs), "city_steps")
+    numbered = with_position(changes, key=["user_id"], order=MESSAGE_ORDER, chunks=message_chunks(), name="seq")
+    return numbered.select(
         "user_id",
-        F.row_number().over(w).alias("seq"),
+        F.col("seq").cast("int").alias("seq"),
         "date",
         "message_id",
         "from_city",

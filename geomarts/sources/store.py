@@ -51,11 +51,13 @@ def new_rows(batch: DataFrame, store: DataFrame) -> DataFrame:
     """Distinct rows of ``batch`` that equal no row of ``store``.
 
     Rows compare on every payload field, the date, the position and the
-    type, NULLs equal to NULLs, text exactly.  ``store`` is reduced to its
-    distinct keys before the anti join.
+    type, NULLs equal to NULLs, text exactly.  Equal rows are filed under the
+    same day, so of ``store`` only the batch's days are read.
     """
     cand = distinct_with_first_load(batch)
-    held = _flat_keys(store, "s_").distinct()
+    days = [r["date"] for r in batch.select("date").distinct().collect()]
+    filed = F.col("date").isin([d for d in days if d is not None])
+    held = _flat_keys(store.where(filed | F.col("date").isNull() if None in days else filed), "s_")
     flat = cand.select(
         *EVENT_COLUMNS,
         "loaded_at",

@@ -47,10 +47,11 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("piece_edges", [1_000_000, 2])
+def test_pagerank_matches_power_iteration(spark, piece_edges):
     pairs = sorted({(a, b) for a, b in _random_edges(2, n=30, m=80) if a != b})
     df = spark.createDataFrame(pairs, "src long, dst long")
-    got = {r.user_id: r.rank for r in pagerank(df).collect()}
+    got = {r.user_id: r.rank for r in pagerank(df, piece_edges=piece_edges).collect()}
     nodes = sorted({v for e in pairs for v in e})
     idx = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)

@@ -69,3 +69,16 @@ def test_users_mart_update_is_restartable(spark, scratch, sf001):
     assert versioned.committed_versions(spark, root) == [1, 2]
     rebuilt = _rows(marts.users_mart(base.unionByName(late), zones))
     assert first == rebuilt
+
+
+def test_merge_compares_rows_without_a_day_and_reads_only_the_batch_days(spark):
+    import datetime as dt
+
+    def undated(r):
+        return (r[0], None, *r[2:])
+
+    held = events_df(spark, [undated(event(message_id=1)), event(message_id=2), event(message_id=3, date="2022-02-02")])
+    t = dt.datetime(2022, 7, 1)
+    late = [(*undated(event(message_id=1)), t), (*undated(event(message_id=2)), t), (*event(message_id=2), t)]
+    got = store.new_rows(late_df(spark, late), held).collect()
+    assert [(r.event.message_id, r.date) for r in got] == [(2, None)]

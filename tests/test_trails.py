@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import TWO_ZONES, event, events_df
-from geomarts.operators.sequence import with_previous
+from geomarts.operators.sequence import with_position, with_previous
 from geomarts.plans.marts import users_mart
 
 A = (0.0, 0.0)
@@ -93,3 +93,14 @@ def test_top1_per_key(spark):
     df = spark.createDataFrame(rows, "k int, o int, v string")
     assert sorted(top1_per_key(df, ["k"], ["o"]).collect()) == [(1, 5, "b"), (2, None, "d")]
     assert sorted(top1_per_key(df, ["k"], ["o"], last=False).collect()) == [(1, None, "a"), (2, None, "d")]
+
+
+def test_positions_across_chunks(spark):
+    rng = random.Random(5)
+    rows = [(rng.randrange(3), rng.choice([None, *range(40)]), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "user_id long, t long, i long")
+    chunks = [F.coalesce(F.shiftright("t", 2), F.lit(-1))]
+    got = with_position(df, key=["user_id"], order=["t", "i"], chunks=chunks, name="pos").collect()
+    for user in range(3):
+        mine = sorted((r for r in got if r.user_id == user), key=lambda r: (r.t is not None, r.t or 0, r.i))
+        assert [r.pos for r in mine] == list(range(1, len(mine) + 1))
