@@ -41,8 +41,16 @@ ROWS_PER_TASK = 200_000
 
 WORDS_AT_ONCE = 200
 
-_BREAK = re.compile(r"(?<=\S) ")
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+_BREAK = re.compile(r"(?<=\S)(?= )")
+
+_WHITE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace()]
+
+
+def _split(text: str) -> list[str]:
+    """``text`` cut before every space that follows no white space."""
+    if "\0" in text or any(c in text and c + " " in text for c in _WHITE_SPACE):
+        return _BREAK.split(text)
+    return text.replace(" ", "\0 ").split("\0")
 
 
 class TextIds:
@@ -57,6 +65,7 @@ class TextIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.model._resize_cache(0)  # every word is encoded once and kept here
         self.words = WordValues(self._encode)
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -93,13 +102,7 @@ class TextIds:
 
     def of(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            parts = _BREAK.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
-            if parts[0] == "" and len(parts) > 1:
-                parts[:2] = [f" {parts[1]}"]
-            split.append([parts[0], *[f" {p}" for p in parts[1:]]])
-        return [b"".join(ids) for ids in self.words.of(split)]
+        return [b"".join(ids) for ids in self.words.of([_split(text) for text in texts])]
 
 
 @functools.lru_cache(maxsize=1)
