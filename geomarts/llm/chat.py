@@ -10,7 +10,8 @@ A text marks turns with control strings.  Where a message itself holds the
 start of one, a bar is added to it, which reading takes out again, so no
 message can open or close a turn and every message comes back as it was.
 
-Defined results: a null text or role is empty; a reply to a missing message
+Defined results: a null text or role is empty; a message without a thread is in
+no conversation; a reply to a missing message
 begins a path; messages whose replies run in a circle are left out; of equal
 scores the path with the least last message is better; an empty table gives an
 empty result.

@@ -24,7 +24,9 @@ without candidates, adds no spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +83,7 @@ def luhn(digits: str) -> bool:
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of the four patterns, by kind and place."""
     out = [(0, a, b) for a, b in emails(text)] if "@" in text else []
-    out += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if 16 <= m.end() - m.start() < 40 and 16 <= len(digits := m[0].translate(_SEPARATORS)) <= 19 and luhn(digits):
             out.append((2, m.start(), m.end()))
@@ -90,13 +92,26 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def votes(text: str, kind: int, start: int, end: int, base: Sequence[tuple[int, int, int]]) -> tuple[int, int, int]:
+class Places:
+    """Tells in logarithmic time whether any of some spans reaches into a range."""
+
+    def __init__(self, spans: Sequence[tuple[int, int, int]]):
+        ordered = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = list(accumulate((end for _, end in ordered), max))  # the furthest end so far
+
+    def touch(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
+def votes(text: str, kind: int, start: int, end: int, base: Places) -> tuple[int, int, int]:
     """Each labeler's vote: 0 against, 1 silent, 2 for."""
     span = text[start:end]
     shape = 2 if kind == 0 or _GROUPED.fullmatch(span) else 0 if span.isdigit() else 1
     before = set(re.findall(r"\w+", text[max(0, start - NEAR) : start].lower())[-4:])
     words = 2 if before & _FOR else 0 if before & _AGAINST else 1
-    near = any(a < end + 2 * NEAR and b > start - 2 * NEAR for _, a, b in base)
+    near = base.touch(start - 2 * NEAR, end + 2 * NEAR)
     around = text[max(0, start - 4) : start] + " " + text[end : end + 4]
     return shape, words, 0 if _MEASURE.search(around) else 2 if near else 1
 
@@ -105,14 +120,14 @@ def candidates(text: str, base: Sequence[tuple[int, int, int]]) -> list[tuple[in
     """``(kind, start, end, code)`` of loose spans outside the base ones; the code holds votes and form."""
     found = [(3, m.start(), m.end()) for m in _LOOSE_NUMBER.finditer(text)]
     found += [(0, m.start(), m.end()) for m in _LOOSE_EMAIL.finditer(text)] if "at)" in text.lower() or "at]" in text.lower() else []
-    out = []
+    out, places = [], Places(base)
     for kind, start, end in found:
-        if any(a < end and start < b for _, a, b in base):
+        if places.touch(start, end):
             continue
         span = text[start:end]
         digits = min(sum(c.isdigit() for c in span), 15)
         form = (kind == 0) + 2 * digits + 32 * (" " in span) + 64 * ("-" in span or "." in span)
-        a, b, c = votes(text, kind, start, end, base)
+        a, b, c = votes(text, kind, start, end, places)
         out.append((kind, start, end, (9 * a + 3 * b + c) * FORMS + form))
     return out
 

@@ -69,7 +69,7 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             header("WARC-Record-ID", F.concat(F.lit(f"<{_ID}"), text(F.col("id")), F.lit(">"))),
             F.when(revisit, header("WARC-Refers-To", F.concat(F.lit(f"<{_ID}"), text(F.col("response")), F.lit(">")))).otherwise(""),
             F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n").otherwise(""),
-            header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+            header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
             F.coalesce(header("WARC-Target-URI", url), F.lit("")),
             header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
             F.lit("Content-Type: application/http; msgtype=response\r\n"),
@@ -93,15 +93,15 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^(\w+):/(?!/)", r"\1:///", path) if re.match(r"\w+:", path) else f"file://{path}")
 
 
-def inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """The content of a gzip stream of one or more members."""
+def inflated(chunks: Iterator[bytes], most: int = 1 << 24) -> Iterator[bytes]:
+    """The content of a gzip stream of one or more members, at most ``most`` bytes at a time."""
     gzip = zlib.decompressobj(31)
     for data in chunks:
         while data:
-            yield gzip.decompress(data)
-            data = gzip.unused_data
+            yield gzip.decompress(data, most)
+            data = gzip.unconsumed_tail
             if gzip.eof:
-                gzip = zlib.decompressobj(31)
+                data, gzip = gzip.unused_data, zlib.decompressobj(31)
 
 
 def split_records(content: Iterator[bytes]) -> Iterator[bytes]:

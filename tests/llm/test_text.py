@@ -1,5 +1,6 @@
 """Decontamination, personal data, quality, archives and chat texts on made-up rows."""
 
+import gzip
 import random
 import re
 
@@ -119,3 +120,17 @@ def test_best_replies_become_texts_that_read_back(spark):
     assert found[1].l == hostile
     assert chat.conversations(messages, best=2).where("thread = 1").count() == 2
     assert chat.conversations(messages.limit(0)).count() == 0
+
+
+def test_long_runs_of_zeros_and_many_spans():
+    assert pii.base_spans("0" * 5000 + "1.2.3.4") == [(1, 0, 5007)]
+    text = "555-010-7788 and 1.2.3.4, " * 20_000  # made up
+    base = pii.base_spans(text)
+    assert len(base) == 20_000 and len(pii.candidates(text, base)) == 20_000
+
+
+def test_archives_inflate_in_bounded_steps():
+    data = b"a" * 100_000
+    stream = gzip.compress(data) + gzip.compress(b"end")
+    pieces = list(warc.inflated((stream[i : i + 70] for i in range(0, len(stream), 70)), most=1000))
+    assert b"".join(pieces) == data + b"end" and max(map(len, pieces)) == 1000
