@@ -50,6 +50,9 @@ PERCENT = 80
 BANDS, ROWS = 40, 6
 POSITIONS = 1 << 20
 
+#: Shingles whose table slices are compared at once; so many fit a processor's cache.
+AT_ONCE = 256
+
 #: Shingles whose frequency orders them; any order is right, rare ones first saves comparisons.
 FREQUENT = 100_000
 
@@ -63,11 +66,27 @@ def shingles(text: bytes | None, size: int) -> set[tuple[bytes, ...]]:
 
 
 def hashed(text: bytes | None, size: int) -> np.ndarray:
-    """64-bit hashes of the shingles, in order."""
-    found = shingles(text, size)
-    out = np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(s)) for s in found), np.uint64, len(found))
+    """Distinct 64-bit hashes of the shingles, in order.
+
+    Each word is hashed once; a shingle's hash mixes those of its words.
+    """
+    words = (text or b"").lower().split()
+    if not words:
+        return np.zeros(0, np.uint64)
+    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    size = min(size, len(words))
+    n = len(words) - size + 1
+    out = of_word[:n].copy()
+    for i in range(1, size):
+        out = _mixed(out) + of_word[i : i + n]
+    out = _mixed(out)
     out.sort()
-    return out
+    return out[np.append(True, out[1:] != out[:-1])]
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
 
 
 class CirculantSketch:
@@ -85,9 +104,9 @@ class CirculantSketch:
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """Least rank of a non-empty set under every shift."""
         at = self.scatter[hashes & np.uint64(POSITIONS - 1)]
-        least = self.slices[at[:4096]].min(axis=0)
-        for i in range(4096, len(at), 4096):
-            np.minimum(least, self.slices[at[i : i + 4096]].min(axis=0), out=least)
+        least = self.slices[at[:AT_ONCE]].min(axis=0)
+        for i in range(AT_ONCE, len(at), AT_ONCE):
+            np.minimum(least, self.slices[at[i : i + AT_ONCE]].min(axis=0), out=least)
         return least
 
     def keys(self, signature: np.ndarray) -> np.ndarray:
