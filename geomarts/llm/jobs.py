@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import chat, decontaminate, exact_dedup, near_dedup, packing, pii, quality, sharding, token_counts, warc
+from geomarts.llm import (
+    alignment,
+    chat,
+    decontaminate,
+    exact_dedup,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    resampling,
+    sharding,
+    simhash,
+    token_counts,
+    warc,
+)
 from geomarts.plans.workspace import materialize
 from geomarts.sources.tables import table_path
 
@@ -49,7 +63,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.cut_documents(_table(spark, data_dir, "documents"), path, end_id=2)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "piece_key")
     return packing.pack(materialize(pieces, "pieces"))
 
 
@@ -66,7 +80,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     ``doc_id, size`` (UTF-8 bytes plus 1)``, text_crc32, law, shard, slot, grown_shard``.
     """
     text = F.coalesce("text", F.lit(""))
-    return sharding.shuffle_into_shards(_table(spark, data_dir, "documents"), shards).select(
+    return sharding.shuffle_into_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), shards).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
@@ -143,3 +157,36 @@ def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_ratings(docs, quality.grades_of_labels(_table(spark, data_dir, "labels")), n_grades=3)
     good = F.element_at("tails", -1)
     return quality.rate(docs, model, ["doc_id"]).select("row.doc_id", "expected_grade", good.alias("good"), (good >= 0.5).alias("kept"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document.
+
+    ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256, n_overlaps``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    found = alignment.align_documents(_table(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    key = F.monotonically_increasing_id().alias("key")
+    found = materialize(found.select(key, "row.doc_id", "n_a", "n_b", "n_groups", "n_overlaps", digest, "pairs", "times"), "aligned")
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    joined = found.join(alignment.sum_link_counts(found), "key", "left")
+    return joined.select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256", "n_overlaps")
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose fingerprints differ in three bits or fewer, as groups: ``doc_id, fingerprint, component_id``."""
+    found = simhash.simhash_groups(_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), simhash.hexadecimal("fp").alias("fingerprint"), "component_id")
+
+
+def benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's.
+
+    ``doc_id, n_features, weight, score, rank`` (null: not drawn).
+    """
+    docs = _table(spark, data_dir, "documents")
+    gains = resampling.bucket_gains(resampling.bucket_totals(docs), resampling.bucket_totals(_table(spark, data_dir, "benchmark")))
+    drawn = resampling.draw(resampling.weigh(docs, gains))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")

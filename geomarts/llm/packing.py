@@ -11,6 +11,8 @@ at most one per length, whatever the number of documents:
 
 A plan line says: pieces number a to b of this length go to these sequences at
 this offset.  Every piece is numbered within its length and follows its line.
+Numbering moves only keys and lengths; token ids are joined once, at the end,
+by a key of their own, so a length that many pieces share is no hot key.
 
 Defined results: a null or empty text is one piece with the end token alone;
 repeated rows are pieces of their own; an empty table gives an empty result.
@@ -57,14 +59,16 @@ class TextIds:
     """Token ids of whole texts from a byte-level BPE file of ``tokenizers``.
 
     Such a tokenizer never joins a space to the word before it, so texts are
-    cut at single spaces, and each word with its space is looked up.
+    cut at single spaces, and each word with its space is looked up.  Without
+    ``special``, strings of special tokens inside texts are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not special
         self.tokenizer.model._resize_cache(0)  # every word is encoded once and kept here
         self.words = WordValues(self._encode)
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
@@ -116,8 +120,8 @@ def cut_documents(
     """Tokenize ``docs`` and cut what is longer than ``capacity``.
 
     Returns one row per piece: the columns ``keep``, ``piece`` (from 0),
-    ``start`` (ids of the document before it), ``length`` and ``ids`` (binary,
-    little-endian unsigned 32-bit).  ``end_id`` follows every document.  Of a
+    ``start`` (ids of the document before it), ``length``, ``ids`` (binary,
+    little-endian unsigned 32-bit) and ``piece_key`` (different on every row).  ``end_id`` follows every document.  Of a
     longer document the first piece may be shorter than ``capacity``.
     """
     rows = docs.select(
@@ -150,7 +154,7 @@ def cut_documents(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "piece", "start", "length", "ids"])
 
-    return rows.mapInArrow(cut, schema).select("row.*", "piece", "start", "length", "ids")
+    return rows.mapInArrow(cut, schema).select("row.*", "piece", "start", "length", "ids", F.monotonically_increasing_id().alias("piece_key"))
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -200,22 +204,22 @@ def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` (a stored table with a column ``length``) with ``sequence_id`` and ``offset``.
+    """``pieces`` with ``sequence_id`` and ``offset`` in place of ``piece_key``.
 
+    ``pieces`` is a stored table with columns ``length`` and ``piece_key``.
     Sequences are filled without gaps from offset 0.
     """
-    spark, names = pieces.sparkSession, pieces.columns
+    spark, names = pieces.sparkSession, [c for c in pieces.columns if c != "piece_key"]
     tasks = 1 + pieces.count() // ROWS_PER_TASK
-    order = F.xxhash64(*[F.col(f"`{c}`") for c in names])
-    rows = pieces.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("r"), F.col("length").alias("l"), order.alias("o"))
-    rows = rows.withColumn("b", F.pmod("o", F.lit(tasks)))
+    rows = pieces.select("piece_key", F.col("length").alias("l"), F.pmod(F.xxhash64("piece_key"), F.lit(tasks)).alias("b"))
     counts = materialize(rows.groupBy("l", "b").agg(F.count(F.lit(1)).alias("n")), "length_counts")
     by_length = {r["l"]: r["n"] for r in counts.groupBy("l").agg(F.sum("n").alias("n")).collect()}
     before = F.sum("n").over(Window.partitionBy("l").orderBy("b").rowsBetween(Window.unboundedPreceding, -1))
     before = counts.select("l", "b", F.coalesce(before, F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("l", "b").orderBy("o")) - 1
+    number = F.row_number().over(Window.partitionBy("l", "b").orderBy("piece_key")) - 1
     rows = rows.withColumn("i", number).join(before, ["l", "b"]).withColumn("i", F.col("i") + F.col("before"))
     plan = spark.createDataFrame(plan_sequences(by_length, capacity), "pl long, first long, n long, sequence long, at long")
     here = (F.col("l") == F.col("pl")) & (F.col("i") >= F.col("first")) & (F.col("i") < F.col("first") + F.col("n"))
     placed = rows.join(F.broadcast(plan), here)  # the plan's size depends on the capacity alone
-    return placed.select("r.*", (F.col("sequence") + F.col("i") - F.col("first")).alias("sequence_id"), F.col("at").alias("offset"))
+    placed = placed.select("piece_key", (F.col("sequence") + F.col("i") - F.col("first")).alias("sequence_id"), F.col("at").alias("offset"))
+    return pieces.join(materialize(placed, "piece_places"), "piece_key").select(*[F.col(f"`{c}`") for c in names], "sequence_id", "offset")

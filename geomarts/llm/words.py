@@ -8,10 +8,14 @@ looked up after that.  The memory is emptied when it reaches its limit.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from sys import getsizeof
 from typing import Any
 
-#: Words kept at a time (about 200 bytes each).
-LIMIT = 700_000
+#: Bytes of words and values kept at a time.
+LIMIT = 140_000_000
+
+#: Bytes that a dictionary needs for an entry, about.
+ENTRY = 100
 
 #: Characters of text worked on at a time.
 CHUNK_CHARS = 1_000_000
@@ -23,16 +27,20 @@ class WordValues:
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], limit: int = LIMIT):
         self.compute, self.limit = compute, limit
         self.known: dict[str, Any] = {}
+        self.held = 0
 
     def of(self, texts: Sequence[list[str]]) -> list[list[Any]]:
         """The values of every text's words, in order."""
         words = set().union(*texts)
         new = words.difference(self.known)
-        if len(self.known) + len(new) > self.limit:
+        if self.held > self.limit:
             self.known.clear()
+            self.held = 0
             new = words
         new = list(new)
-        self.known.update(zip(new, self.compute(new), strict=True))
+        values = list(self.compute(new))
+        self.held += sum(map(getsizeof, new)) + sum(map(getsizeof, values)) + ENTRY * len(new)
+        self.known.update(zip(new, values, strict=True))
         return [list(map(self.known.__getitem__, text)) for text in texts]
 
 

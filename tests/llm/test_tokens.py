@@ -1,5 +1,6 @@
 """Token counts, packing and sharding against the tokenizer libraries and exact invariants."""
 
+import math
 import os
 import random
 from collections import Counter
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from geomarts.llm import packing, sharding, token_counts
+from geomarts.llm.words import WordValues
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +74,34 @@ def test_packed_documents_read_back_whole(spark, tokenizers):
     assert packing.pack(packing.cut_documents(docs.limit(0), path, end_id=2)).count() == 0
 
 
+def test_many_full_pieces_leave_no_gap_and_do_not_overlap(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ROWS_PER_TASK", 300)
+    rnd = random.Random(8)
+    rows = [(i, length, i) for i, length in enumerate([1024] * 3000 + [rnd.randint(1, 1024) for _ in range(1000)])]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, piece_key long").repartition(7)
+    packed = packing.pack(pieces).collect()
+    assert sorted((r.doc_id, r.length) for r in packed) == [r[:2] for r in rows]
+    sequences = {}
+    for r in packed:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for placed in sequences.values():
+        ends = [0, *(a + b for a, b in sorted(placed))]
+        assert [a for a, _ in sorted(placed)] == ends[:-1] and ends[-1] <= 1024
+
+
+def test_word_memory_is_limited_by_size():
+    memory = WordValues(lambda words: [w.upper() for w in words], limit=10_000)
+    for i in range(50):
+        assert memory.of([[f"{i}" + "x" * 5000, "a"]]) == [[f"{i}" + "X" * 5000, "A"]]
+        assert memory.held < 25_000
+
+
+def test_new_columns_replace_those_of_the_same_name(spark):
+    rows = spark.createDataFrame([(i, "x", 7) for i in range(9)], "id long, shard string, slot long")
+    found = sharding.shuffle_into_shards(rows, shards=2).collect()
+    assert sorted((r["shard"], r.slot) for r in found) == [(0, i) for i in range(5)] + [(1, i) for i in range(4)]
+
+
 def test_shards_differ_by_one_row_and_hold_every_row(spark):
     rows = spark.createDataFrame([(i % 7 or None, str(i % 5)) for i in range(103)], "part long, g string").repartition(5)
     out = sharding.shuffle_into_shards(rows, shards=4, seed=3)
@@ -85,6 +115,14 @@ def test_shards_differ_by_one_row_and_hold_every_row(spark):
 
 
 def test_large_matrices_are_exact_too():
-    sizes = [700_000_000, 900_000_000, 5, 1]
+    sizes = [700_000_000_000, 900_000_000, 5, 0, 1]
     matrix = sharding.draw_matrix(sizes, 3, np.random.default_rng(1))
     assert matrix.sum(axis=1).tolist() == sizes and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
+
+
+def test_matrices_follow_the_hypergeometric_law():
+    rng = np.random.default_rng(4)
+    drawn = Counter(int(sharding.draw_matrix([3, 5], 2, rng)[0, 0]) for _ in range(20_000))
+    want = {k: math.comb(4, k) * math.comb(4, 3 - k) / math.comb(8, 3) for k in range(4)}
+    assert all(abs(drawn[k] / 20_000 - p) < 0.015 for k, p in want.items())
+    assert sharding.draw_matrix([], 3, rng).shape == (0, 3)
