@@ -40,6 +40,13 @@ def month_start(date) -> Column:
     return F.trunc(_col(date), "month")
 
 
+def micros(time) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz``, whatever the session's timezone."""
+    time = _col(time)
+    seconds = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 def hour_start(time) -> Column:
     """The full hour on or before a ``timestamp_ntz``, whatever the session's timezone."""
     time = _col(time)

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.sequence import CHUNK_ID_BITS, with_position
 from geomarts.operators.skew import grid_join
+from geomarts.plans.workspace import materialize
 from geomarts.sources.events import MESSAGE
 
 
@@ -136,6 +138,29 @@ def shared_channels(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def channel_recommendations(events: DataFrame) -> DataFrame:
+    """Channels that a user's contacts subscribe to and the user does not.
+
+    Columns: ``user_id, channel, contacts, rank``: how many different contacts
+    subscribe, and the channel's place among the user's, from 1 without gaps,
+    most contacts first and the lower channel id on ties.  Users without any
+    subscription get rows too.
+
+    A user whom very many others write with, and who has many channels, yields
+    their product in rows; ``grid_join`` spreads it.  Ranks are numbered by
+    chunks of a user's channels, so no task holds all of them.
+    """
+    subs = materialize(subscription_edges(events).select("subscriber", "channel"), "subscriptions")
+    contacts = materialize(contact_pairs(events).where(F.col("user_left") != F.col("user_right")), "contacts")
+    theirs = grid_join(contacts, subs.withColumnRenamed("subscriber", "user_right"), ["user_right"], ["user_left"], ["channel"])
+    counted = theirs.groupBy(F.col("user_left").alias("user_id"), "channel").agg(F.count(F.lit(1)).alias("contacts"))
+    new = counted.join(subs.withColumnRenamed("subscriber", "user_id"), ["user_id", "channel"], "left_anti")
+    new = materialize(new.withColumn("fewest", -F.col("contacts")), "new_channels")
+    chunks = [F.col("fewest"), F.shiftright("channel", CHUNK_ID_BITS)]
+    ranked = with_position(new, ["user_id"], ["fewest", "channel"], chunks, "rank")
+    return ranked.select("user_id", "channel", "contacts", F.col("rank").cast("int").alias("rank"))
+
+
 def contact_degree(events: DataFrame) -> DataFrame:
     """``user_id, contacts, sent, received``.  Messages to oneself link no
     one.  Both directions come from one scan; ``countDistinct`` is planned as

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
-from geomarts.functions.time import local_time
+from geomarts.functions.time import local_time, micros, week_start
 from geomarts.operators.sequence import message_chunks, with_position, with_previous
 from geomarts.operators.zones import tag_nearest_zone
 from geomarts.plans.workspace import materialize
@@ -25,6 +25,7 @@ from geomarts.sources.zones import Zone, ZoneSet
 
 MESSAGE_ORDER = ("date", "message_id", "zone_id", "lat", "lon")
 TIMEZONE_PREFIX = "Australia/"
+WEEK_MICROS = 7 * 86_400_000_000
 
 
 def located_messages(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFrame:
@@ -240,6 +241,27 @@ def message_steps(msgs: DataFrame, order: Sequence[str], distinct: bool = False)
     )
 
 
+def zone_dwell_time(msgs: DataFrame) -> DataFrame:
+    """Hours each user spends in each zone per week: ``user_id, zone_id, week, hours``.
+
+    The time from a located message to the user's next one, in order
+    ``(datetime, message_id, zone_id)``, belongs to the earlier one's zone and
+    is split where a week begins.  Messages without a valid time are left out,
+    and repeated rows change nothing.  Trails are cut by the hour, so no task
+    holds all messages of a busy user.
+    """
+    order = ["datetime", "message_id", "zone_id"]
+    trail = materialize(msgs.where(F.col("datetime").isNotNull()).select("user_id", *order).distinct(), "timed_trail")
+    steps = with_previous(trail, ["user_id"], order, ["datetime", "zone_id"], [F.to_date("datetime"), F.hour("datetime")])
+    steps = steps.where(F.col("prev_datetime") < F.col("datetime"))
+    weeks = F.sequence(week_start(F.to_date("prev_datetime")), week_start(F.to_date("datetime")), F.expr("interval 7 days"))
+    spans = steps.select("user_id", F.col("prev_zone_id").alias("zone_id"), "prev_datetime", "datetime", F.explode(weeks).alias("week"))
+    monday = micros(F.col("week").cast("timestamp_ntz"))
+    spent = F.least(micros("datetime"), monday + WEEK_MICROS) - F.greatest(micros("prev_datetime"), monday)
+    total = spans.groupBy("user_id", "zone_id", "week").agg(F.sum(spent).alias("us")).where(F.col("us") > 0)
+    return total.select("user_id", "zone_id", "week", (F.col("us") / 3_600_000_000).alias("hours"))
+
+
 def user_travel_distance(steps: DataFrame) -> DataFrame:
     """``user_id, total_km, max_leg_km`` summed over consecutive messages."""
     return steps.groupBy("user_id").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import trails
+from geomarts.operators import engagement, trails
 from geomarts.sources import tables
 from geomarts.sources.events import message_events
 
@@ -154,3 +154,13 @@ def zone_current_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose current city is each city."""
     act = trails.current_city(_msgs(spark, data_dir))
     return act.groupBy(F.col("act_city").alias("city")).agg(F.count(F.lit(1)).alias("users"))
+
+
+def zone_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each user spends in each zone per week, from consecutive located messages."""
+    return trails.zone_dwell_time(_msgs(spark, data_dir))
+
+
+def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who started in each month still write in later months."""
+    return engagement.monthly_retention(message_events(tables.events(spark, data_dir)))

@@ -71,6 +71,19 @@ def read_zone_text(spark: SparkSession, path: str, fmt: str = "parquet", sep: st
     return spark.read.schema(ZONE_TEXT_SCHEMA).parquet(path)
 
 
+def zone_text_of_files(files: DataFrame) -> DataFrame:
+    """The records of whole zone files, one file's text per row in ``content``.
+
+    Records end with CR, LF or CR LF; the first one is the header
+    ``id;city;lat;lng`` and blank ones are skipped.  A field may stand in double
+    quotes, and a ``;`` inside them is text.  Fields that a record lacks are NULL.
+    """
+    records = files.select(F.posexplode(F.split("content", r"\r\n|\r|\n")).alias("at", "record"))
+    records = records.where((F.col("at") > 0) & (F.trim(F.col("record"), F.lit(" \t")) != ""))
+    fields = F.from_csv("record", F.lit("id string, city string, lat string, lng string"), {"sep": ";", "escape": '"'})
+    return records.select(fields.alias("f")).select("f.*", F.lit(None).cast("string").alias("tz"))
+
+
 def _reasons(df: DataFrame) -> DataFrame:
     zone_id = F.col("id").try_cast("int")
     lat = decimal_comma_to_double("lat")

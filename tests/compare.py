@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("geo_events", "geo_events_late", "geo_cities")
+TABLES = ("geo_events", "geo_events_late", "geo_cities", "geo_cities_csv")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

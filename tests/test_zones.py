@@ -110,3 +110,16 @@ def test_zone_csv_with_decimal_commas_and_cr_records(spark, scratch):
         f.write("id;city;lat;lng\r1;Alpha ;-33,9117;151,1967\r2;Beta Bay;-27,4679;153,0281\r")
     zones = load_zones(read_zone_text(spark, path, fmt="csv"))
     assert zones.zones == (Zone(1, "Alpha", -33.9117, 151.1967, None), Zone(2, "Beta Bay", -27.4679, 153.0281, None))
+
+
+def test_zone_files_in_their_original_form(spark):
+    from geomarts.sources.zones import zone_text_of_files
+
+    files = [
+        'id;city;lat;lng\r1;"A; B ";-33,5;151\r\r\n2; Ébène ;90;-180,0\r\n3;C;1\n4;D;x;2\n5;E;91;2\nsix;F;1;2\r   \r7;"G";"1,25";2',
+        "id;city;lat;lng",
+        "",
+    ]
+    zones, quarantine = parse_zones(zone_text_of_files(spark.createDataFrame([(f,) for f in files], "content string")))
+    assert sorted(tuple(r)[:4] for r in zones.collect()) == [(1, "A; B", -33.5, 151.0), (2, "Ébène", 90.0, -180.0), (7, "G", 1.25, 2.0)]
+    assert {r["id"]: r.reason for r in quarantine.collect()} == {"3": "bad_lon", "4": "bad_lat", "5": "lat_out_of_range", "six": "bad_id"}
