@@ -42,10 +42,10 @@ def sampled_period_counts(tagged: DataFrame, fraction: float = 0.05, seed: int |
     estimates are the kept counts divided by ``fraction``.
     """
     kept = tagged.sample(withReplacement=False, fraction=fraction, seed=seed)
-    scale = F.lit(round(1.0 / fraction))
+    scale = F.lit(1.0 / fraction)
     return kept.groupBy("month", "zone_id").agg(
         *[
-            (F.count_if(F.col("event_type") == F.lit(t)) * scale).cast("bigint").alias(f"est_{t}s")
+            F.round(F.count_if(F.col("event_type") == F.lit(t)) * scale).cast("bigint").alias(f"est_{t}s")
             for t in (MESSAGE, REACTION, SUBSCRIPTION)
         ]
     )

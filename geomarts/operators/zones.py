@@ -2,9 +2,10 @@
 
 The zone table is a small dimension (town centres), validated by
 ``sources.zones.load_zones``.  Instead of joining every event with every zone,
-the zones are written into the plan as literals and each row picks its nearest
+up to some hundred zones are written into the plan as literals and each row picks its nearest
 centre as the largest of its per-zone dot products.  The fact table is never
-shuffled or expanded, and the arithmetic is compiled to generated code.
+shuffled or expanded, and the arithmetic is compiled to generated code.  More
+zones are looked up in a spatial index.
 """
 
 from __future__ import annotations
@@ -15,8 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km, unit_vector
+from geomarts.operators.zone_index import look_up_zones
 from geomarts.sources.zones import Zone, ZoneSet
 
+#: Zones that are written into the plan; a longer expression would not be compiled.
+INLINE_ZONES = 200
+
 #: Dot products closer than this may rank two centres wrongly: rounding moves
 #: each by less than 1e-15.
 NEARLY_EQUAL = 1e-13
@@ -86,6 +91,8 @@ def tag_nearest_zone(
         if distance:
             out[distance] = F.lit(None).cast("double")
         return df.withColumns(out)
+    if len(zs) > INLINE_ZONES:
+        return look_up_zones(df, zs, lat, lon, columns, distance)
     # Non-nullable inputs keep the generated code small enough for the JIT;
     # unlocated rows are masked out below.
     ux, uy, uz = (F.coalesce(c, F.lit(0.0)) for c in unit_vector(lat, lon))

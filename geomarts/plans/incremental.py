@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from geomarts.operators import trails
 from geomarts.plans import marts
-from geomarts.plans.refresh import USERS_FILES, ZONES_ORDER
+from geomarts.plans.refresh import ZONES_ORDER
 from geomarts.plans.workspace import fresh_dir, materialize
 from geomarts.sources import store, tables, versioned
 from geomarts.sources.events import EVENT_COLUMNS, MESSAGE
@@ -89,7 +89,7 @@ def incremental_users_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     base = tables.events(spark, data_dir, event_type=MESSAGE)
     late = tables.late_events(spark, data_dir, event_type=MESSAGE).select(*EVENT_COLUMNS)
     root = fresh_dir(spark, "users_mart")
-    versioned.write_version(marts.users_mart(base, zones), root, 1, files=USERS_FILES)
+    versioned.write_version(marts.users_mart(base, zones), root, 1)
     apply_users_delivery(spark, root, 2, base.unionByName(late), late, zones)
     return versioned.read_latest(spark, root)
 
@@ -100,7 +100,7 @@ def apply_users_delivery(
     """Write users-mart version ``version`` after a delivery ``batch``;
     ``all_events`` holds every delivered event including the batch."""
     previous = versioned.read_before(spark, root, version)
-    versioned.write_version(update_users_mart(previous, all_events, batch, zones), root, version, files=USERS_FILES)
+    versioned.write_version(update_users_mart(previous, all_events, batch, zones), root, version)
 
 
 def incremental_zones_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def user_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     late = tables.late_events(spark, data_dir, event_type=MESSAGE).select(*EVENT_COLUMNS)
     root = fresh_dir(spark, "city_history")
     versioned.write_version(city_history(base, zones), root, 1)
-    touched = touched_senders(late)
+    touched = materialize(touched_senders(late), "touched_users")
     fresh = city_history(_events_of(base.unionByName(late), touched), zones)
     kept = versioned.read_before(spark, root, 2).join(touched, "user_id", "left_anti")
     versioned.write_version(kept.unionByName(fresh), root, 2)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.time import local_time
 from geomarts.operators import activity, radius, social, trails
 from geomarts.operators.zones import tag_nearest_zone
-from geomarts.plans.workspace import utc_now_literal
+from geomarts.plans.workspace import materialize, utc_now_literal
 from geomarts.sources.events import message_events
 from geomarts.sources.zones import Zone, ZoneSet
 
@@ -27,6 +27,11 @@ ZONES_COLUMNS = [
 FRIENDS_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id"]
 
 
+def messages_with_zones(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFrame:
+    """Messages that have a sender, located or not, with their zone's fields."""
+    return tag_nearest_zone(message_events(events), zones, columns=("zone_id", "city", "tz"))
+
+
 def users_mart(
     events: DataFrame,
     zones: ZoneSet | Sequence[Zone],
@@ -41,8 +46,15 @@ def users_mart(
     ``timezone`` (``Australia/<city>`` of that message) and ``local_time``
     (the instant on that zone's clock).  Every feature is NULL when the user
     has no qualifying located message.
+
+    The log is read and tagged once, into a narrow table that all features are
+    derived from.
     """
-    all_msgs = tag_nearest_zone(message_events(events), zones, columns=("zone_id", "city", "tz"))
+    return profiles(materialize(messages_with_zones(events, zones), "tagged_messages"), min_days, timezone_prefix)
+
+
+def profiles(all_msgs: DataFrame, min_days: int = 1, timezone_prefix: str = trails.TIMEZONE_PREFIX) -> DataFrame:
+    """The users mart from stored ``messages_with_zones``."""
     latest = trails.latest_features(all_msgs).select(
         "user_id",
         "act_city",

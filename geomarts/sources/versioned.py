@@ -66,6 +66,11 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted({v for v, _, _ in _committed(spark, root)})
 
 
+def newest_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of the newest committed attempt of every version."""
+    return {version: path for version, _, path in _committed(spark, root)}
+
+
 def latest_path(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """Folder of the newest committed version (older than ``before`` if given)."""
     found = [c for c in _committed(spark, root) if before is None or c[0] < before]

@@ -24,6 +24,7 @@ from geomarts.operators import activity, social, trails
 from geomarts.plans.workspace import fresh_dir
 from geomarts.sources import tables
 from geomarts.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, LATE_EVENT_SCHEMA, MESSAGE
+from geomarts.sources.keyed import read_keyed, write_changes
 from geomarts.sources.zones import ZoneSet
 from geomarts.sources import versioned
 
@@ -67,14 +68,15 @@ def run_zone_weekly_activity(stream: DataFrame, zones: ZoneSet, out: str, checkp
 
 
 def run_current_city(stream: DataFrame, zones: ZoneSet, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Each user's current city.  The state keeps each user's greatest
+    """Each user's current city, in a keyed table: a batch writes only the
+    users it changes (read it with ``sources.keyed.read_keyed``).  The state keeps each user's greatest
     message in trail order, so a late row older than the current last
     message changes nothing."""
     msgs = trails.located_messages(stream, zones)
     last = msgs.groupBy("user_id").agg(F.max(F.struct(*trails.MESSAGE_ORDER, "city")).alias("m"))
     current = last.select("user_id", F.col("m.city").alias("act_city"))
     writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_upsert_into(out, ["user_id"]))
+    writer = writer.foreachBatch(lambda batch, number: write_changes(batch, number, out, ["user_id"]))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -130,7 +132,7 @@ def stream_current_city(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream_current_city")
     src = table_stream(spark, data_dir, "geo_events")
     _run(run_current_city(src, tables.zones(spark, data_dir), os.path.join(work, "out"), os.path.join(work, "chk")))
-    return versioned.read_latest(spark, os.path.join(work, "out")).select("user_id", "act_city")
+    return read_keyed(spark, os.path.join(work, "out"), ["user_id"]).select("user_id", "act_city")
 
 
 def stream_hourly_zone_messages(spark: SparkSession, data_dir: str) -> DataFrame:

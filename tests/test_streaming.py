@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geomarts.plans import activity, mobility
 from geomarts.sources import tables
-from geomarts.sources import versioned
+from geomarts.sources import keyed, versioned
 from geomarts.streaming import jobs
 
 
@@ -65,3 +65,23 @@ def test_streams_read_a_table_that_is_a_folder(spark, scratch, sf001):
         one, many = job(spark, sf001), job(spark, folder)
         assert one.count() > 0
         assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+def test_keyed_tables_write_only_changes_and_survive_restarts(spark, scratch):
+    root = os.path.join(scratch, "keyed")
+    want = {}
+
+    def batch(n, rows):
+        keyed.write_changes(spark.createDataFrame(rows, "k long, v string"), n, root, ["k"], merge_after=3)
+
+    assert keyed.read_keyed(spark, root, ["k"]) is None
+    for n in range(8):
+        rows = [(k, f"{n}") for k in range(n, 100 if n == 0 else n + 3)]
+        batch(n, rows)
+        want |= dict(rows)
+        if n in (1, 5):  # written again after a stop
+            batch(n, rows)
+        assert dict(map(tuple, keyed.read_keyed(spark, root, ["k"]).collect())) == want
+    sizes = {n: spark.read.parquet(p).count() for n, p in versioned.newest_attempts(spark, os.path.join(root, "changes")).items()}
+    assert sizes == {0: 100, **{n: 3 for n in range(1, 8)}}
+    assert versioned.committed_versions(spark, os.path.join(root, "merged")) == [2, 5]

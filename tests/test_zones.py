@@ -69,15 +69,23 @@ def test_points_midway_between_centres_get_the_lower_id(spark):
 def test_thousands_of_zones_match_brute_force(spark):
     rng = random.Random(3)
     zones = [Zone(i + 1, f"Z{i}", rng.uniform(-90, 90), rng.uniform(-180, 180), None) for i in range(2000)]
+    zones += [Zone(3000 + i, "Town", 10 + rng.gauss(0, 1e-3), 20 + rng.gauss(0, 1e-3), None) for i in range(100)]
+    zones += [Zone(4000 - i, f"Same {i}", 50.0, 8.0, None) for i in range(20)]
     rows = [event(lat=rng.uniform(-90, 90), lon=rng.uniform(-180, 180)) for _ in range(300)]
+    rows += [event(lat=10 + rng.gauss(0, 1e-3), lon=20 + rng.gauss(0, 1e-3)) for _ in range(100)]
+    rows += [event(lat=50.0, lon=8.0), event(lat=90.0, lon=0.0), event(lat=-90.0, lon=180.0), event(lat=0.0, lon=-180.0)]
 
     def km(r, z):
         a, b = math.radians(r.lat), math.radians(z.lat)
         h = math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(z.lon - r.lon) / 2) ** 2
         return 2 * 6371 * math.asin(math.sqrt(h))
 
-    for r in nearest_zone(events_df(spark, rows), zones).collect():
-        best = min(zones, key=lambda z: km(r, z))
+    unlocated = nearest_zone(events_df(spark, [event(lat=1.0), event()]), zones).collect()
+    assert [(r.zone_id, r.city, r.distance_km) for r in unlocated] == [(None, None, None)] * 2
+    found = nearest_zone(events_df(spark, rows), zones).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        best = min(zones, key=lambda z: (km(r, z), z.zone_id))
         assert (r.zone_id, r.city) == (best.zone_id, best.city)
         assert r.distance_km == pytest.approx(km(r, best))
 
