@@ -52,6 +52,7 @@ class PieceCounter:
             if a in symbols and b in symbols
         )
         self.keys, self.ranks, self.joined = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        self.pairs: dict[int, tuple[int, int]] = {}  # the same, for single look-ups
         self.of_char = np.zeros(0x110000, np.int64)
         points = np.arange(0x110000)
         self.cost = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
@@ -104,6 +105,8 @@ class PieceCounter:
         symbol, cost = self.of_char[points].tolist(), self.cost[points].tolist()
         before, after = list(range(-1, len(symbol) - 1)), [*range(1, len(symbol)), -1]
         rank, joined = self._pairs(self.of_char[points[:-1]], self.of_char[points[1:]])
+        if not self.pairs:
+            self.pairs.update(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.joined.tolist())))
         heap = [(int(r), i, symbol[i], symbol[i + 1], int(j)) for i, (r, j) in enumerate(zip(rank, joined)) if r < _NONE]
         heapq.heapify(heap)
         while heap:
@@ -117,9 +120,9 @@ class PieceCounter:
                 before[after[k]] = i
             for x in (before[i], i):
                 if x >= 0 and after[x] >= 0:
-                    r, j = self._pairs(np.array([symbol[x]]), np.array([symbol[after[x]]]))
-                    if r[0] < _NONE:
-                        heapq.heappush(heap, (int(r[0]), x, symbol[x], symbol[after[x]], int(j[0])))
+                    pair = self.pairs.get(symbol[x] * self.width + symbol[after[x]])
+                    if pair:
+                        heapq.heappush(heap, (pair[0], x, symbol[x], symbol[after[x]], pair[1]))
         return sum(cost)
 
     def count(self, texts: Sequence[str]) -> list[int]:
