@@ -46,6 +46,9 @@ DISTANCE = 3
 #: Shingles whose bits are counted at once.
 AT_ONCE = 1 << 16
 
+#: Fingerprints whose variants are made in one task, about.
+ROWS_PER_TASK = 40_000
+
 _BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
 
 
@@ -88,9 +91,14 @@ def _variants(left_out: range = range(0)) -> Column:
     return F.array(*[F.col("fp").bitwiseAND(kept).bitwiseXOR(F.lit(_signed(flip))) for flip in (0, *rest)])
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """Stored fingerprints dealt to many tasks: their table is small, but not that of their variants."""
+    return prints.repartition(1 + prints.count() // ROWS_PER_TASK, "fp")
+
+
 def _close_links(prints: DataFrame) -> DataFrame:
     """Links ``x, y`` that connect all fingerprints differing in at most two bits."""
-    met = prints.select("fp", F.explode(_variants()).alias("v"))
+    met = _spread(prints).select("fp", F.explode(_variants()).alias("v"))
     # At most 65 distinct fingerprints are within one bit of a variant.
     return met.select(F.col("fp").alias("x"), F.min("fp").over(Window.partitionBy("v")).alias("y")).where("x != y").distinct()
 
@@ -98,7 +106,7 @@ def _close_links(prints: DataFrame) -> DataFrame:
 def _far_links(groups: DataFrame) -> DataFrame:
     """Links ``x, y`` between components whose fingerprints (``fp, component``) differ in three bits."""
     turns = F.array(*[F.struct(F.lit(i).alias("turn"), _variants(b).alias("vs")) for i, b in enumerate(_BLOCKS)])
-    met = groups.select("fp", "component", F.inline(turns)).select("fp", "component", "turn", F.explode("vs").alias("v"))
+    met = _spread(groups).select("fp", "component", F.inline(turns)).select("fp", "component", "turn", F.explode("vs").alias("v"))
     spread = met.groupBy("turn", "v").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     mixed = materialize(spread.where("least != most").select("turn", "v"), "mixed_variants")
     members = materialize(met.join(mixed, ["turn", "v"]), "variant_members")
