@@ -26,7 +26,7 @@ fingerprint; an empty table gives an empty result; other columns are never read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +46,8 @@ DISTANCE = 3
 #: Shingles whose bits are counted at once.
 AT_ONCE = 1 << 16
 
-#: Fingerprints whose variants are made in one task, about.
-ROWS_PER_TASK = 40_000
+#: Fingerprints whose variants are made in one task, about: few enough to be combined in memory.
+ROWS_PER_TASK = 5_000
 
 _BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
 
@@ -84,11 +84,20 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _variants(left_out: range = range(0)) -> Column:
-    """``fp`` with the bits ``left_out`` cleared, and the same with each other bit flipped."""
-    rest = [1 << i for i in range(64) if i not in left_out]
-    kept = F.lit(_signed(sum(rest)))
-    return F.array(*[F.col("fp").bitwiseAND(kept).bitwiseXOR(F.lit(_signed(flip))) for flip in (0, *rest)])
+def _masked(bits: Column, left_out: range = range(0)) -> Column:
+    """``bits`` with those of ``left_out`` cleared."""
+    return bits.bitwiseAND(F.lit(_signed(sum(1 << i for i in range(64) if i not in left_out))))
+
+
+def _variants(bits: Column, left_out: range = range(0)) -> Column:
+    """``bits`` without those of ``left_out``, and the same with each other bit flipped."""
+    flips = [0, *(1 << i for i in range(64) if i not in left_out)]
+    return F.array(*[_masked(bits, left_out).bitwiseXOR(F.lit(_signed(flip))) for flip in flips])
+
+
+def _in_turns(values: Callable[[range], Column]) -> Column:
+    """``turn, value`` for each third of the bits left out."""
+    return F.inline(F.array(*[F.struct(F.lit(i).alias("turn"), values(b).alias("value")) for i, b in enumerate(_BLOCKS)]))
 
 
 def _spread(prints: DataFrame) -> DataFrame:
@@ -96,20 +105,23 @@ def _spread(prints: DataFrame) -> DataFrame:
     return prints.repartition(1 + prints.count() // ROWS_PER_TASK, "fp")
 
 
-def _close_links(prints: DataFrame) -> DataFrame:
-    """Links ``x, y`` that connect all fingerprints differing in at most two bits."""
-    met = _spread(prints).select("fp", F.explode(_variants()).alias("v"))
+def _close_links(groups: DataFrame) -> DataFrame:
+    """Links ``x, y`` between the components of fingerprints; they connect all that differ in at most two bits."""
+    met = _spread(groups).select("component", F.explode(_variants(F.col("fp"))).alias("v"))
     # At most 65 distinct fingerprints are within one bit of a variant.
-    return met.select(F.col("fp").alias("x"), F.min("fp").over(Window.partitionBy("v")).alias("y")).where("x != y").distinct()
+    return met.select(F.col("component").alias("x"), F.min("component").over(Window.partitionBy("v")).alias("y")).where("x != y").distinct()
 
 
 def _far_links(groups: DataFrame) -> DataFrame:
     """Links ``x, y`` between components whose fingerprints (``fp, component``) differ in three bits."""
-    turns = F.array(*[F.struct(F.lit(i).alias("turn"), _variants(b).alias("vs")) for i, b in enumerate(_BLOCKS)])
-    met = _spread(groups).select("fp", "component", F.inline(turns)).select("fp", "component", "turn", F.explode("vs").alias("v"))
+    met = _spread(groups).select("component", _in_turns(lambda b: _variants(F.col("fp"), b))).select("component", "turn", F.explode("value").alias("v"))
     spread = met.groupBy("turn", "v").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     mixed = materialize(spread.where("least != most").select("turn", "v"), "mixed_variants")
-    members = materialize(met.join(mixed, ["turn", "v"]), "variant_members")
+    # Flipping is its own inverse: who sent a variant is found among the variants of that variant.
+    senders = F.element_at(F.array(*[_variants(F.col("v"), b) for b in _BLOCKS]), F.col("turn") + 1)
+    sent = mixed.select("turn", "v", F.explode(senders).alias("value"))
+    plain = groups.select("fp", "component", _in_turns(lambda b: _masked(F.col("fp"), b)))
+    members = materialize(sent.join(plain, ["turn", "value"]).drop("value"), "variant_members")
     others = members.select("turn", "v", F.col("fp").alias("other"), F.col("component").alias("other_component"))
     pairs = grid_join(members, others, ["turn", "v"], ["fp"], ["other"])
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= DISTANCE
@@ -130,10 +142,13 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``component_id`` is the least id that links lead to.
     """
     rows = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    prints = materialize(rows.groupBy("fp").agg(F.min("id").alias("least")), "distinct_fingerprints")
-    groups = _relabelled(prints.select("fp", F.col("fp").alias("component")), _close_links(prints))
+    # Numbers name the components: they take fewer bytes than fingerprints where very many are shuffled.
+    prints = rows.groupBy("fp").agg(F.min("id").alias("least")).withColumn("component", F.monotonically_increasing_id())
+    prints = materialize(prints, "distinct_fingerprints")
+    groups = prints.select("fp", "component")
+    groups = _relabelled(groups, _close_links(groups))
     groups = _relabelled(groups, _far_links(groups))
-    ids = groups.join(prints, "fp").groupBy("component").agg(F.min("least").alias("component_id"))
+    ids = groups.join(prints.select("fp", "least"), "fp").groupBy("component").agg(F.min("least").alias("component_id"))
     ids = materialize(groups.join(ids, "component").select("fp", "component_id"), "simhash_components")
     return rows.join(ids, "fp").select("id", "fp", "component_id")
 
