@@ -11,7 +11,7 @@ by adaptive query execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.operators.sequence import CHUNK_ID_BITS, with_position
@@ -161,6 +161,29 @@ def channel_recommendations(events: DataFrame) -> DataFrame:
     return ranked.select("user_id", "channel", "contacts", F.col("rank").cast("int").alias("rank"))
 
 
+def contact_recommendations(events: DataFrame, top: int = 10) -> DataFrame:
+    """The people a user never wrote with who share most contacts with them.
+
+    Columns: ``user_left, user_right, mutual_contacts, rank``: at most ``top``
+    rows per ``user_left``, most common contacts first and the lower
+    ``user_right`` on ties.
+
+    A busy account introduces all its contacts to each other, quadratic in
+    their number; ``grid_join`` spreads these pairs, and each is counted in one
+    direction only.  Spark applies the limit per user before it shuffles for
+    the ranks, so no task holds all candidates of a user.
+    """
+    contacts = materialize(contact_pairs(events).where(F.col("user_left") != F.col("user_right")), "contacts")
+    one = contacts.select(F.col("user_right").alias("common"), "user_left")
+    other = contacts.select(F.col("user_left").alias("common"), "user_right")
+    pairs = grid_join(one, other, ["common"], ["user_left"], ["user_right"]).where(F.col("user_left") < F.col("user_right"))
+    counted = pairs.groupBy("user_left", "user_right").agg(F.count(F.lit(1)).alias("mutual_contacts"))
+    strangers = mirror_pairs(never_contacted(counted, contacts), "mutual_contacts")
+    best_first = Window.partitionBy("user_left").orderBy(F.desc("mutual_contacts"), "user_right")
+    ranked = strangers.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+    return ranked.select("user_left", "user_right", "mutual_contacts", "rank")
+
+
 def contact_degree(events: DataFrame) -> DataFrame:
     """``user_id, contacts, sent, received``.  Messages to oneself link no
     one.  Both directions come from one scan; ``countDistinct`` is planned as

@@ -177,6 +177,18 @@ def nearest_zone_by_message(events: DataFrame, zones: ZoneSet | Sequence[Zone])
     )
 
 
+def zone_changes(events: DataFrame, old: ZoneSet | Sequence[Zone], new: ZoneSet | Sequence[Zone]) -> DataFrame:
+    """How located events would move between zones if ``new`` replaced ``old``.
+
+    Columns: ``old_zone_id, new_zone_id, events, senders`` (different senders of
+    messages), also for events that stay where they are.
+    """
+    rows = events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(F.col("event")["message_from"].alias("sender"), "lat", "lon")
+    before = tag_nearest_zone(rows, old, columns=("zone_id",)).withColumnRenamed("zone_id", "old_zone_id")
+    after = tag_nearest_zone(before, new, columns=("zone_id",)).withColumnRenamed("zone_id", "new_zone_id")
+    return after.groupBy("old_zone_id", "new_zone_id").agg(F.count(F.lit(1)).alias("events"), F.countDistinct("sender").alias("senders"))
+
+
 def point_timezone(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFrame:
     """Timezone of every distinct located point, through its nearest zone.
 

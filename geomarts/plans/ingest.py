@@ -44,6 +44,13 @@ def write_events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def repair_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log anew by event type, each event once and under its own day; return it as written."""
+    out = fresh_dir(spark, "repaired_events")
+    ev.write_events_by_type(ev.repaired_events(tables.events(spark, data_dir)), out)
+    return ev.read_events(spark, out)
+
+
 def stage_events_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05) -> DataFrame:
     """Stage a 5% Bernoulli sample, partitioned by type over 12 write tasks.
 

@@ -148,6 +148,16 @@ def write_events_by_type(events: DataFrame, path: str, tasks: int | None = None)
     df.write.mode("errorifexists").partitionBy("event_type").parquet(path)
 
 
+def repaired_events(events: DataFrame) -> DataFrame:
+    """Each event once, filed under the day it happened.
+
+    ``date`` becomes the day of ``event.datetime`` where that text is a valid
+    instant.  Rows that are then equal in all columns are one event.
+    """
+    happened = parse_event_datetime(F.col("event")["datetime"]).cast("date")
+    return events.select(*EVENT_COLUMNS).withColumn("date", F.coalesce(happened, "date")).distinct()
+
+
 def sample_by_message(events: DataFrame, fraction: float = 0.05) -> DataFrame:
     """Reproducible sample keyed by message id.
 
