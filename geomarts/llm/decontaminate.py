@@ -78,6 +78,14 @@ class ItemAutomaton:
             up = self.link[state]
             if state in self.holders and self.length[up] >= window:
                 self.holders.setdefault(up, set()).update(self.holders[state])
+        # By state, itself included: its shortest suffix state of a window or more, and its longest that is a short item.
+        self.least = list(range(len(self.link)))
+        self.item = [state if state in self.whole else 0 for state in self.least]
+        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
+            up = self.link[state]
+            if self.length[up] >= window:
+                self.least[state] = self.least[up]
+            self.item[state] = self.item[state] or self.item[up]
 
     def _add(self, moves: dict[int, int], length: int) -> int:
         self.next.append(moves)
@@ -122,7 +130,7 @@ class ItemAutomaton:
 
     def _stream(self, ids: list[int], start: int, spans: list[tuple[int, int]], found: set[str]) -> None:
         nxt, link, length, window = self.next, self.link, self.length, self.window
-        state = run = 0
+        state = run = known = 0
         for i, w in enumerate(ids, start + 1):
             while state and w not in nxt[state]:
                 state = link[state]
@@ -130,18 +138,18 @@ class ItemAutomaton:
             if w in nxt[state]:
                 state, run = nxt[state][w], run + 1
             if run >= window:
-                holder = state
-                while length[link[holder]] >= window:
-                    holder = link[holder]
+                holder = self.least[state]
                 spans.append((i - window, i))
-                found |= self.holders[holder]
+                if holder != known:
+                    found |= self.holders[holder]
+                    known = holder
             if self.whole and run >= self.shortest:
-                shorter = state
-                while shorter > 0:
-                    if shorter in self.whole and run >= length[shorter]:
+                shorter = self.item[state]
+                while shorter:
+                    if run >= length[shorter]:
                         spans.append((i - length[shorter], i))
                         found |= self.whole[shorter]
-                    shorter = link[shorter]
+                    shorter = self.item[link[shorter]]
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -34,6 +34,26 @@ def test_automaton_matches_brute_force():
         assert (n, sum(b - a for a, b in spans), found) == _brute(text, items, 4)
 
 
+def test_a_repeated_word_is_looked_up_once_per_place():
+    items = [("long", b"na " * 20_000), ("short", b"na na")]
+    automaton = decontaminate.ItemAutomaton(items)
+    steps = CountedList(automaton.link)
+    automaton.link = steps
+    assert automaton.find(b"na " * 20_000) == (20_000, [(0, 20_000)], {"long", "short"})
+    assert automaton.find(b"so na na so") == (4, [(1, 3)], {"short"})
+    assert steps.reads < 50_000
+
+
+class CountedList(list):
+    """A list that counts how often it is read."""
+
+    reads = 0
+
+    def __getitem__(self, at):
+        self.reads += 1
+        return super().__getitem__(at)
+
+
 def test_passages_are_cut_or_their_documents_dropped(spark, monkeypatch):
     item, rest = prose(1, 20), prose(2, 30)
     rows = [(1, f"{rest}. {item}, {rest}", 1), (2, rest, 1), (3, None, 1), (4, item.upper(), 1), (5, "", None)]
