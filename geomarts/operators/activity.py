@@ -22,14 +22,14 @@ from geomarts.sources.zones import Zone, ZoneSet
 ANCHOR_ORDER = ("date", "message_id", "zone_id", "lat", "lon")
 
 
-def tagged_events(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFrame:
-    """Located events of every type with ``zone_id``, ``week`` and ``month``.
+def dated_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Located events of every type with ``week`` and ``month``.
 
     Columns: ``event_type, date, week, month, message_id, message_from, lat,
-    lon, zone_id``.  Repeats are kept.
+    lon`` and the columns ``keep`` of ``events``.  Repeats are kept.
     """
     e = F.col("event")
-    located = events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    return events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "event_type",
         "date",
         week_start("date").alias("week"),
@@ -38,8 +38,13 @@ def tagged_events(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFra
         e["message_from"].alias("message_from"),
         "lat",
         "lon",
+        *keep,
     )
-    return tag_nearest_zone(located, zones, columns=("zone_id",))
+
+
+def tagged_events(events: DataFrame, zones: ZoneSet | Sequence[Zone]) -> DataFrame:
+    """``dated_events`` with the ``zone_id`` of their nearest zone."""
+    return tag_nearest_zone(dated_events(events), zones, columns=("zone_id",))
 
 
 def _type_counts(prefix: str = "") -> list:

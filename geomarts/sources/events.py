@@ -8,6 +8,8 @@ for one type reads only that folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,10 +97,11 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
-def message_events(events: DataFrame) -> DataFrame:
+def message_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Messages that have a sender, located or not, one row per input row.
 
-    Columns: ``message_id, user_id, message_to, date, datetime, lat, lon``.
+    Columns: ``message_id, user_id, message_to, date, datetime, lat, lon`` and
+    the columns ``keep`` of ``events``.
     The ``event_type`` filter prunes partitions on the store layout.
     """
     e = F.col("event")
@@ -112,6 +115,7 @@ def message_events(events: DataFrame) -> DataFrame:
         parse_event_datetime(e["datetime"]).alias("datetime"),
         "lat",
         "lon",
+        *keep,
     )
 
 
