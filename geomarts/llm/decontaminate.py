@@ -11,8 +11,8 @@ A run cannot hold a word that no item has, so only stretches of known words
 that are long enough for the shortest window are streamed.
 
 The items are read in blocks of bounded size, each with an automaton of its
-own, so benchmarks of any size work; documents are scanned once per block,
-and a document carries its marks from block to block.
+own, so benchmarks of any size work.  A task scans documents for one block, so
+it holds one automaton; what the blocks mark is merged by document.
 
 Defined results: a null or wordless document has no words and is clean; a null
 or wordless item matches nothing; an item without an id has the empty id;
@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geomarts.plans.workspace import materialize
+
 WINDOW = 13
 
 #: UTF-8 bytes of test items in one automaton (a few hundred bytes of memory each word).
@@ -183,6 +185,7 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[tupl
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def find_passages(
@@ -200,35 +203,41 @@ def find_passages(
     ``keep``), ``n_words``, ``spans`` (marked words, from 0, end exclusive,
     disjoint and in order) and ``items`` (ids of the items found, sorted).
     """
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
-        F.col(f"`{text_col}`").cast("binary").alias("text"),
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast(SPANS).alias("spans"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    for block in _blocks(items, item_id_col, item_text_col):
-        rows = rows.mapInArrow(_scan(block, window), rows.schema)
-    return rows.drop("text")
-
-
-def _scan(block: tuple[tuple[str, bytes], ...], window: int):
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    blocks = list(_blocks(items, item_id_col, item_text_col))
+    if len(blocks) == 1:
+        return _scan(rows, "row", blocks[0], window)
+    rows = materialize(rows.withColumn("key", F.monotonically_increasing_id()), "keyed_documents")
+    first, *others = (_scan(rows, "key", block, window) for block in blocks)
+    marks = functools.reduce(DataFrame.unionByName, (found.where(F.size("spans") > 0) for found in others), first)
+    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")]
+    marks = marks.groupBy("key").agg(F.max("n_words").alias("n_words"), *lists)
+
+    @F.udf(SPANS)
+    def union(spans):
+        return merged(spans)
+
+    spans = F.when(F.size("spans") > 1, union("spans")).otherwise(F.col("spans")).alias("spans")
+    return rows.select("key", "row").join(marks, "key").select("row", "n_words", spans, F.array_sort(F.array_distinct("items")).alias("items"))
+
+
+def _scan(rows: DataFrame, key: str, block: tuple[tuple[str, bytes], ...], window: int) -> DataFrame:
+    """``key, n_words, spans, items`` of every row's ``text`` for one block of items."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(block, window)
         for batch in batches:
             counts, spans, items = [], [], []
-            for text, old_spans, old_items in zip(batch["text"], batch["spans"], batch["items"], strict=True):
-                n, s, found = automaton.find(text.as_py() or b"")
-                if len(old_spans):
-                    s = merged([*s, *((x["start"], x["end"]) for x in old_spans.as_py())])
+            for text in batch["text"]:
+                n, marked, found = automaton.find(text.as_py() or b"")
                 counts.append(n)
-                spans.append([{"start": a, "end": b} for a, b in s])
-                items.append(sorted(found.union(old_items.as_py())))
-            new = {"n_words": counts, "spans": spans, "items": items}
-            columns = [pa.array(new[f.name], f.type) if f.name in new else batch[f.name] for f in batch.schema]
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+                spans.append([{"start": a, "end": b} for a, b in marked])
+                items.append(sorted(found))
+            new = [pa.array(counts, pa.int64()), pa.array(spans, _ARROW_SPANS), pa.array(items, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch[key], *new], [key, "n_words", "spans", "items"])
 
-    return scan
+    new = [("n_words", T.LongType()), ("spans", SPANS), ("items", T.ArrayType(T.StringType()))]
+    return rows.select(key, "text").mapInArrow(scan, T.StructType([rows.schema[key], *[T.StructField(n, t) for n, t in new]]))
 
 
 def marked_words(spans: Column) -> Column:
