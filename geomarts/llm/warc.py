@@ -11,7 +11,7 @@ the response, the others are revisits that refer to it and carry only their
 HTTP headers.  Short payloads are always archived.
 
 Archives are opened through Arrow's file systems, so they may lie in any
-storage Arrow knows, and are streamed with one record in memory.  A repeated
+storage Arrow knows (Spark's ``s3a`` paths too), and are streamed with one record in memory.  A repeated
 task writes new files; only those of finished tasks enter the manifest.
 
 Defined results: a null page is an empty payload; a null URL has no header, and
@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.plans.workspace import fresh_dir, materialize
+from geomarts.sources.versioned import qualified
 
 #: Payloads below so many bytes are never replaced by a revisit.
 LEAST_REVISIT = 1000
@@ -47,10 +48,11 @@ _RECORD = "record_id string, record_type string, refers_to string, target_uri st
 def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One WARC record per page as text, without its final line breaks: ``record``."""
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    rows = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
-    groups = rows.where(F.col("size") >= LEAST_REVISIT).groupBy("sha1", "size").agg(F.max("id").alias("response"), F.count(F.lit(1)).alias("n"))
+    payload = F.col("html").cast("binary")
+    rows = rows.withColumns({"sha1": F.sha1(payload), "sha256": F.sha2(payload, 256), "size": F.octet_length("html")})
+    groups = rows.where(F.col("size") >= LEAST_REVISIT).groupBy("sha256").agg(F.max("id").alias("response"), F.count(F.lit(1)).alias("n"))
     groups = materialize(groups.where("n > 1").drop("n"), "equal_pages")
-    rows = rows.join(groups, ["sha1", "size"], "left")
+    rows = rows.join(groups, "sha256", "left")
     revisit = F.col("response").isNotNull() & ~F.col("id").eqNullSafe(F.col("response"))
 
     def header(name: str, value) -> Column:
@@ -88,9 +90,13 @@ def write_archives(records: DataFrame, records_per_file: int = 100_000) -> str:
     return out
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified path, as Spark writes it, in the form that Arrow opens."""
+    return re.sub(r"^(\w+):/(?!/)", r"\1:///", re.sub(r"^s3[an]:", "s3:", path))
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark writes it."""
-    return fs.FileSystem.from_uri(re.sub(r"^(\w+):/(?!/)", r"\1:///", path) if re.match(r"\w+:", path) else f"file://{path}")
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def inflated(chunks: Iterator[bytes], most: int = 1 << 24) -> Iterator[bytes]:
@@ -134,10 +140,11 @@ def _chunks(stream, size: int = 1 << 20) -> Iterator[bytes]:
 def normalise(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the gzip archives of ``folder`` with a member for each record.
 
-    Returns the manifest, stored: ``archive, index`` (paths) ``, records``.
-    An index has a line ``offset, length, record id`` (tab-separated) per record.
+    Returns the manifest, stored: ``archive, index`` (paths) ``, records, parts``.
+    An index has a line ``offset, length, record id`` (tab-separated) per record;
+    ``parts`` tells where every ``RECORDS_PER_TASK`` lines of it stand.
     """
-    out = fresh_dir(spark, "warc")
+    out = qualified(spark, fresh_dir(spark, "warc"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path")
     files = files.repartition(max(1, len(files.inputFiles())))
 
@@ -158,15 +165,21 @@ def normalise(spark: SparkSession, folder: str) -> DataFrame:
                         key = re.search(rb"\r\nWARC-Record-ID: *<?([^>\r]*)", record, re.IGNORECASE)
                         lines.append(b"%d\t%d\t%s\n" % (offset, len(member), key[1] if key else b""))
                         offset += len(member)
+                parts = []
                 with target.open_output_stream(f"{to}.idx", compression=None) as index:
-                    index.write(b"".join(lines))
-                done.append((name, f"{name}.idx", len(lines)))
-            yield pa.RecordBatch.from_pylist([dict(zip(("archive", "index", "records"), d, strict=True)) for d in done], _MANIFEST)
+                    for i in range(0, len(lines), RECORDS_PER_TASK):
+                        part = b"".join(lines[i : i + RECORDS_PER_TASK])
+                        parts.append({"start": index.tell(), "length": len(part)})
+                        index.write(part)
+                done.append({"archive": name, "index": f"{name}.idx", "records": len(lines), "parts": parts})
+            yield pa.RecordBatch.from_pylist(done, _MANIFEST)
 
-    return materialize(files.mapInArrow(rewrite, "archive string, index string, records long"), "warc_manifest")
+    schema = "archive string, index string, records long, parts array<struct<start: long, length: long>>"
+    return materialize(files.mapInArrow(rewrite, schema), "warc_manifest")
 
 
-_MANIFEST = pa.schema([("archive", pa.string()), ("index", pa.string()), ("records", pa.int64())])
+_PARTS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+_MANIFEST = pa.schema([("archive", pa.string()), ("index", pa.string()), ("records", pa.int64()), ("parts", _PARTS)])
 _FIELDS = pa.schema(
     [(n, pa.string()) for n in ("record_id", "record_type", "refers_to", "target_uri", "digest")]
     + [("full_length", pa.int64()), ("payload", pa.binary())]
@@ -192,8 +205,7 @@ def parse_record(record: bytes) -> dict:
 
 def read_archives(manifest: DataFrame) -> DataFrame:
     """Every record of normalised archives, read through their indexes."""
-    parts = manifest.where("records > 0").withColumn("first", F.explode(F.expr(f"sequence(0L, records - 1, {RECORDS_PER_TASK}L)")))
-    parts = parts.select("archive", "index", "first")
+    parts = manifest.select("archive", "index", F.inline("parts"))
     parts = parts.repartition(max(1, parts.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +213,8 @@ def read_archives(manifest: DataFrame) -> DataFrame:
             for part in batch.to_pylist():
                 store, at = _open(part["index"])
                 with store.open_input_file(at) as index:
-                    lines = index.read().splitlines()[part["first"] : part["first"] + RECORDS_PER_TASK]
+                    index.seek(part["start"])
+                    lines = index.read(part["length"]).splitlines()
                 spans = [tuple(map(int, line.split(b"\t")[:2])) for line in lines]
                 store, at = _open(part["archive"])
                 with store.open_input_file(at) as archive:
