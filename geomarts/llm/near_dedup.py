@@ -14,7 +14,7 @@ the band's largest component, as long as that finds links in number.  What
 documents of those bands are then still in different components meet by their
 rarest shingles: similar sets must share one of the first few in any common
 order, so none is missed, while texts that merely share a frequent passage do
-not meet.  So a large group of copies costs comparisons in proportion to its
+not meet.  For the smaller set of a pair an even shorter list is enough.  So a large group of copies costs comparisons in proportion to its
 size, and no candidate link between two components stays unchecked.
 
 With 40 bands of 6 coordinates, a pair at 80 % similarity shares no band with
@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geomarts.operators.graph import connected_components, undirected_edges
+from geomarts.operators.skew import grid_join
 from geomarts.plans.workspace import materialize
 
 SHINGLE = 5
@@ -216,6 +217,27 @@ def _rare_shingles(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     return materialize(found.mapInArrow(rarest, schema).select(F.posexplode("s").alias("at", "key"), "id", "n"), "rare_shingles")
 
 
+def _meetings(mixed: DataFrame, outside: DataFrame, percent: int) -> DataFrame:
+    """Members of different components that share a rare shingle, as rows for ``_pairs``.
+
+    The smaller set of a similar pair shares one of its first ``(100 - percent) /
+    (100 + percent)`` shingles, so only those are looked up in the larger set's
+    list.  One of the two is outside the shingle's largest component.
+    """
+    columns = ["key", "id", "n", "at", "component"]
+    first = (100 + percent) * F.col("at") <= (100 - percent) * F.col("n")
+
+    def meet(members: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select(*columns).toDF("key", *[f"other_{c}" for c in columns[1:]]).withColumnRenamed("other_id", "other")
+        met = grid_join(members.select(*columns), others, ["key"], ["id"], ["other"])
+        return met.where(F.col("component") != F.col("other_component"))
+
+    size, other_size = F.struct("n", "id"), F.struct("other_n", "other")
+    larger = meet(outside, mixed.where(first)).where(size > other_size)
+    smaller = meet(outside.where(first), mixed.where(F.col("component") == F.col("largest"))).where(size < other_size)
+    return larger.unionByName(smaller)
+
+
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, percent: int = PERCENT
 ) -> DataFrame:
@@ -255,11 +277,7 @@ def near_groups(
             break
     rare = _rare_shingles(texts.join(mixed.select("id").distinct(), "id", "left_semi"), shingle, percent)
     mixed, outside = _mixed_bands(rare, labels, seed)
-    others = mixed.drop("largest").toDF("key", "other", "other_n", "other_at", "other_component")
-    rest = outside.drop("other", "other_n", "other_at").join(others, "key")
-    in_largest = F.col("other_component") == F.col("largest")
-    rest = rest.where((F.col("component") != F.col("other_component")) & (in_largest | (F.col("id") > F.col("other"))))
-    more = _confirm(untested(rest), texts, shingle, percent)
+    more = _confirm(untested(_meetings(mixed, outside, percent)), texts, shingle, percent)
     if not (found.isEmpty() and more.isEmpty()):
         labels = materialize(connected_components(undirected_edges(links.unionByName(more), "x", "y")), "near_labels")
     out = rows.join(labels, rows["id"] == labels["user_id"], "left")
