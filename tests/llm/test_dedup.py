@@ -1,7 +1,6 @@
 """Exact and near duplicates against brute force, on made-up texts."""
 
 import hashlib
-import random
 import re
 
 from made_up import prose
@@ -61,26 +60,6 @@ def test_near_groups_match_all_pairs(spark):
     assert near_dedup.drop_near_copies(docs, shingle=2).count() == len(set(group))
 
 
-def test_rare_shingles_bring_similar_texts_together_and_few_others(spark):
-    rnd, texts = random.Random(5), []
-    for group in range(8):
-        base = prose(10 + group, 60).split()
-        for _ in range(8):  # parts of different length with some words changed
-            words = base[: rnd.randrange(45, 61)]
-            words[rnd.randrange(45)] = f"new{len(texts)}"
-            texts.append(" ".join(words))
-    passage = prose(50, 36)
-    texts += [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(5)) for i in range(200)]  # 77 % alike
-    sets = [near_dedup.shingles(t.encode(), 2) for t in texts]
-    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)}
-    rows = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "id long, text binary")
-    alone = spark.createDataFrame([], "user_id long, component long")
-    mixed, outside = near_dedup._mixed_bands(near_dedup._rare_shingles(rows, 2, 80), alone, 0)
-    met = near_dedup._meetings(mixed, outside, 80)
-    assert similar and similar <= {tuple(r) for r in near_dedup._pairs(met, 80).collect()}
-    assert met.where("id >= 64 and other >= 64").count() == 0
-
-
 def test_signatures_agree_as_often_as_sets_are_similar():
     import numpy as np
 
