@@ -112,16 +112,22 @@ def _close_links(groups: DataFrame) -> DataFrame:
     return met.select(F.col("component").alias("x"), F.min("component").over(Window.partitionBy("v")).alias("y")).where("x != y").distinct()
 
 
+def _senders(mixed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Who sent the variants ``mixed`` (``turn, v``): ``turn, v, fp, component``."""
+    # Flipping is its own inverse: who sent a variant is found among the variants of that variant.
+    senders = F.element_at(F.array(*[_variants(F.col("v"), b) for b in _BLOCKS]), F.col("turn") + 1)
+    sent = mixed.select("turn", "v", F.explode(senders).alias("value"))
+    plain = groups.select("fp", "component", _in_turns(lambda b: _masked(F.col("fp"), b)))
+    # Spark estimates both sides before they are exploded, and would broadcast many times what it expects.
+    return sent.hint("merge").join(plain.hint("merge"), ["turn", "value"]).drop("value")
+
+
 def _far_links(groups: DataFrame) -> DataFrame:
     """Links ``x, y`` between components whose fingerprints (``fp, component``) differ in three bits."""
     met = _spread(groups).select("component", _in_turns(lambda b: _variants(F.col("fp"), b))).select("component", "turn", F.explode("value").alias("v"))
     spread = met.groupBy("turn", "v").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     mixed = materialize(spread.where("least != most").select("turn", "v"), "mixed_variants")
-    # Flipping is its own inverse: who sent a variant is found among the variants of that variant.
-    senders = F.element_at(F.array(*[_variants(F.col("v"), b) for b in _BLOCKS]), F.col("turn") + 1)
-    sent = mixed.select("turn", "v", F.explode(senders).alias("value"))
-    plain = groups.select("fp", "component", _in_turns(lambda b: _masked(F.col("fp"), b)))
-    members = materialize(sent.join(plain, ["turn", "value"]).drop("value"), "variant_members")
+    members = materialize(_senders(mixed, groups), "variant_members")
     others = members.select("turn", "v", F.col("fp").alias("other"), F.col("component").alias("other_component"))
     pairs = grid_join(members, others, ["turn", "v"], ["fp"], ["other"])
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= DISTANCE

@@ -57,6 +57,14 @@ def test_groups_match_comparing_all_pairs(spark, monkeypatch):
     assert sorted((r.id or 0, r.component_id) for r in got) == [(i, least[p]) for i, p in enumerate(prints)]
 
 
+def test_exploded_variants_are_not_broadcast(spark):
+    groups = spark.createDataFrame([(0, 0), (0b111, 1)], "fp long, component long")
+    mixed = spark.createDataFrame([(0, 1 << 30), (0, 0)], "turn int, v long")
+    found = simhash._senders(mixed, groups)
+    assert {(r.turn, r.v, r.fp) for r in found.collect()} == {(0, 0, 0), (0, 0, 0b111), (0, 1 << 30, 0), (0, 1 << 30, 0b111)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_with_odd_rows(spark):
     text = prose(5, 200)
     rows = [(1, text, 0), (2, text.upper(), 0), (3, None, 0), (4, "", 0), (5, prose(6, 200), 0), (5, "", 0), (None, text, 0)]
