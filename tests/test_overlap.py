@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from conftest import event, events_df
 
 from geomarts.operators import overlap
-from geomarts.operators.social import co_subscribers
+from geomarts.operators.social import co_subscribers, never_contacted_co_subscribers
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,11 @@ def test_pairs_are_not_shuffled(spark):
     assert pairs.count() == 300 * 299
     plan = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and plan.index("FlatMapGroupsInArrow") < plan.index("Aggregate")
+
+
+def test_contacts_are_left_out_without_a_join(spark):
+    rows = [event("subscription", user=i, channel=7) for i in range(5)] + [event(sender=1, to=3), event(sender=4, to=0)]
+    pairs = never_contacted_co_subscribers(events_df(spark, rows))
+    apart = {(1, 3), (3, 1), (4, 0), (0, 4)}
+    assert sorted(map(tuple, pairs.collect())) == sorted({(a, b) for a in range(5) for b in range(5) if a != b} - apart)
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
