@@ -6,7 +6,7 @@ import pytest
 from conftest import event, events_df
 
 from geomarts.operators import overlap
-from geomarts.operators.social import co_subscribers, never_contacted_co_subscribers
+from geomarts.operators.social import co_subscribers, contact_recommendations, never_contacted_co_subscribers
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +57,13 @@ def test_contacts_are_left_out_without_a_join(spark):
     apart = {(1, 3), (3, 1), (4, 0), (0, 4)}
     assert sorted(map(tuple, pairs.collect())) == sorted({(a, b) for a in range(5) for b in range(5) if a != b} - apart)
     assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_recommendations_join_no_pairs(spark):
+    rows = [event(sender=100, to=i) for i in range(30)] + [event(sender=200, to=i) for i in (3, 4, 5)]
+    best = contact_recommendations(events_df(spark, rows), top=2)
+    assert "Join" not in best._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.user_left, r["rank"]): (r.user_right, r.mutual_contacts) for r in best.collect()}
+    assert len(got) == 30 * 2 + 2
+    assert (got[3, 1], got[3, 2], got[9, 1], got[9, 2]) == ((4, 2), (5, 2), (0, 1), (1, 1))
+    assert (got[100, 1], got[200, 1]) == ((200, 3), (100, 3))
