@@ -14,6 +14,8 @@ a crowded cube (a shared venue) is spread over several tasks by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from geomarts.operators.skew import grid_join
 
 
-def _cells(points: DataFrame, radius_km: float, id_col: str, lat: str, lon: str) -> DataFrame:
+def _cells(points: DataFrame, radius_km: float, id_col: str, lat: str, lon: str, carry: Sequence[str]) -> DataFrame:
     ux, uy, uz = unit_vector(lat, lon)
     scale = EARTH_RADIUS_KM / radius_km
     return points.select(
@@ -31,6 +33,7 @@ def _cells(points: DataFrame, radius_km: float, id_col: str, lat: str, lon: str)
         F.floor(ux * scale).alias("_cx"),
         F.floor(uy * scale).alias("_cy"),
         F.floor(uz * scale).alias("_cz"),
+        *[F.col(c).alias(f"{c}_left") for c in carry],
     )
 
 
@@ -40,14 +43,17 @@ def pairs_within_radius(
     id_col: str = "user_id",
     lat: str = "lat",
     lon: str = "lon",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Ordered pairs of different ids whose points lie within ``radius_km``
     (inclusive).  Both directions are returned.
 
-    Columns: ``user_left, user_right, distance_km``.  ``points`` holds one
-    located point per id.
+    Columns: ``user_left, user_right, distance_km``, and ``<c>_left`` and
+    ``<c>_right`` for every column ``c`` of ``points`` in ``carry``, so that
+    pairs can be tested where they meet.  ``points`` holds one located point
+    per id.
     """
-    cells = _cells(points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()), radius_km, id_col, lat, lon)
+    cells = _cells(points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()), radius_km, id_col, lat, lon, carry)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     right = (
         cells.withColumn("_ox", F.explode(offsets))
@@ -60,12 +66,14 @@ def pairs_within_radius(
             (F.col("_cx") + F.col("_ox")).alias("_cx"),
             (F.col("_cy") + F.col("_oy")).alias("_cy"),
             (F.col("_cz") + F.col("_oz")).alias("_cz"),
+            *[F.col(f"{c}_left").alias(f"{c}_right") for c in carry],
         )
     )
     cand = grid_join(cells, right, ["_cx", "_cy", "_cz"], ["_id"], ["_rid"]).where(F.col("_id") != F.col("_rid"))
     dist = haversine_km("_lat", "_lon", "_rlat", "_rlon")
+    carried = [f"{c}_{side}" for c in carry for side in ("left", "right")]
     return (
-        cand.select(F.col("_id").alias("user_left"), F.col("_rid").alias("user_right"), dist.alias("distance_km"))
+        cand.select(F.col("_id").alias("user_left"), F.col("_rid").alias("user_right"), dist.alias("distance_km"), *carried)
         .where(F.col("distance_km") <= F.lit(radius_km))
     )
 

@@ -2,8 +2,8 @@
 
 Edges are reduced (distinct, with multiplicities) before any join.  The
 friend recommendation joins on proximity first, because pairs within 1 km are
-far fewer than pairs that share a channel, then checks shared channels with
-an equi-join and removes contacts with an anti join.  All pairs that have
+far fewer than pairs that share a channel, checks shared channels where the
+pairs meet, and removes contacts with an anti join.  All pairs that have
 something in common are counted by ``common_items`` without shuffling pairs;
 skewed join inputs (frequent recipients) are split at run time by adaptive
 query execution.
@@ -92,30 +92,26 @@ def never_contacted(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     return pairs.join(contacts, ["user_left", "user_right"], "left_anti")
 
 
-def shared_channels(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Attach to each pair its shared channels.
+def channels_by_subscriber(edges: DataFrame) -> DataFrame:
+    """``user_id, channels``: each subscriber's channels with their subscription rows, as a map."""
+    entries = F.collect_list(F.struct("channel", "subscriptions"))
+    return edges.groupBy(F.col("subscriber").alias("user_id")).agg(F.map_from_entries(entries).alias("channels"))
 
-    Returns ``pairs``' columns plus ``shared_channels`` (distinct channels
-    both subscribe to) and ``multiplicity`` (sum over those channels of the
-    product of both users' subscription row counts).  Pairs without a
-    shared channel are dropped.
+
+def shared_channels(pairs: DataFrame) -> DataFrame:
+    """Replace each pair's ``channels_left`` and ``channels_right`` by what they share.
+
+    Adds ``shared_channels`` (distinct channels both subscribe to) and
+    ``multiplicity`` (sum over those channels of the product of both users'
+    subscription row counts).  Pairs without a shared channel are dropped,
+    before anything is shuffled.
     """
-    left = edges.select(
-        F.col("subscriber").alias("user_left"), "channel", F.col("subscriptions").alias("_nl")
-    )
-    right = edges.select(
-        F.col("subscriber").alias("user_right"), "channel", F.col("subscriptions").alias("_nr")
-    )
-    keys = [c for c in pairs.columns]
-    return (
-        pairs.join(left, "user_left")
-        .join(right, ["user_right", "channel"])
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("shared_channels"),
-            F.sum(F.col("_nl") * F.col("_nr")).alias("multiplicity"),
-        )
-    )
+    left, right = F.col("channels_left"), F.col("channels_right")
+    found = pairs.where(F.arrays_overlap(F.map_keys(left), F.map_keys(right)))
+    both = F.array_intersect(F.map_keys(left), F.map_keys(right))
+    times = F.aggregate(both, F.lit(0).cast("bigint"), lambda n, c: n + left[c] * right[c])
+    counts = {"shared_channels": F.size(both).cast("bigint"), "multiplicity": times}
+    return found.withColumns(counts).drop("channels_left", "channels_right")
 
 
 def channel_recommendations(events: DataFrame) -> DataFrame:

@@ -97,14 +97,16 @@ def friend_candidates(
 
     A pair qualifies when both users' last positions lie within
     ``radius_km``, they share a channel and neither ever messaged the other.
-    The proximity join runs first, being the most selective.  Every test is
+    The proximity join runs first, being the most selective; users bring their
+    channels along, so pairs that share none are never shuffled.  Every test is
     symmetric, so the joins run on unordered pairs (``user_left <
     user_right``) and the survivors are mirrored at the end unless
     ``undirected``; ``zone_id`` is then the city of each row's left user.
     """
     pos = positions(events, zones)
-    near = radius.pairs_within_radius(pos, radius_km=radius_km).where(F.col("user_left") < F.col("user_right"))
-    shared = social.shared_channels(near, social.subscription_edges(events))
+    subscribers = pos.join(social.channels_by_subscriber(social.subscription_edges(events)), "user_id")
+    near = radius.pairs_within_radius(subscribers, radius_km=radius_km, carry=["channels"])
+    shared = social.shared_channels(near.where(F.col("user_left") < F.col("user_right")))
     rows = social.contact_rows(events)
     contacts = rows.select(
         F.least("sender", "recipient").alias("user_left"), F.greatest("sender", "recipient").alias("user_right")

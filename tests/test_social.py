@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import event, events_df
+from geomarts.operators import social
 from geomarts.operators.radius import pairs_within_radius
 from geomarts.plans.marts import friends_mart, shared_channel_counts
 from geomarts.sources.zones import Zone
@@ -92,3 +93,11 @@ def test_grid_join_equals_plain_join_on_a_hot_key(spark):
     salted = grid_join(left, right, ["k"], ["a"], ["b"], pairs_per_cell=1000)
     plain = left.join(right, ["k"])
     assert sorted(salted.select("k", "a", "b").collect()) == sorted(plain.select("k", "a", "b").collect())
+
+
+def test_shared_channels_are_counted_where_pairs_meet(spark):
+    rows = [(1, 2, {7: 2, 8: 1, 9: 4}, {9: 3, 7: 1}), (1, 3, {7: 2}, {8: 1})]
+    pairs = spark.createDataFrame(rows, "user_left long, user_right long, channels_left map<long,long>, channels_right map<long,long>")
+    shared = social.shared_channels(pairs)
+    assert [tuple(r) for r in shared.collect()] == [(1, 2, 2, 14)]
+    assert "Exchange" not in shared._jdf.queryExecution().executedPlan().toString()
