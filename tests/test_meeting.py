@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import TWO_ZONES, event, events_df
+from geomarts.functions.time import micros
 from geomarts.operators import gatherings, trails
 from geomarts.operators.encounters import user_encounters
 from geomarts.operators.engagement import monthly_retention, user_engagement
 from geomarts.operators.social import channel_recommendations
+from geomarts.operators.tiles import tiled
 
 DEGREE = 180 / math.pi / 6371  # a km of latitude
 
@@ -124,3 +126,20 @@ def test_channels_of_contacts_are_ranked_without_gaps(spark):
     order = sorted(count, key=lambda c: (-count[c], c))
     want = {(1, c): (count[c], i) for i, c in enumerate(order, 1)} | {(u, 3): (1, 1) for u in range(2, 40) if u % 3}
     assert got == want
+
+
+def _crowd(spark, n):
+    rnd = random.Random(9)
+    start = dt.datetime(2022, 3, 1)
+    rows = [(rnd.randrange(9), 50 + rnd.random() / 4, 8 + rnd.random() / 4, start + dt.timedelta(minutes=rnd.randrange(6000))) for _ in range(n)]
+    return spark.createDataFrame(rows, "user_id long, lat double, lon double, datetime timestamp_ntz")
+
+
+def test_encounters_in_crowded_tiles_are_the_same(spark):
+    whole, spread = (sorted(user_encounters(_crowd(spark, 2000), minutes=120, crowd=n).collect()) for n in (10_000, 50))
+    assert whole == spread and len(whole) > 10
+
+
+def test_points_are_copied_to_few_tiles(spark):
+    points = _crowd(spark, 2000).withColumn("us", micros("datetime"))
+    assert 2000 <= tiled(points, 1.0, F.col("us"), 3_600_000_000).count() < 4000
