@@ -11,6 +11,11 @@ query execution.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +25,13 @@ from geomarts.operators.skew import grid_join
 from geomarts.plans.workspace import materialize
 from geomarts.sources.events import MESSAGE
 
+#: Contacts of a user from which on the channels of these are spread over many tasks.
+BUSY = 20_000
+
+#: Channels of contacts that a task ranks at once, about, and rows that it returns at once.
+CHANNELS_PER_TASK = 2_000_000
+ROWS_AT_ONCE = 100_000
+
 
 def subscription_edges(events: DataFrame) -> DataFrame:
     """``subscriber, channel, subscriptions``: who subscribes to which
@@ -114,20 +126,27 @@ def shared_channels(pairs: DataFrame) -> DataFrame:
     return found.withColumns(counts).drop("channels_left", "channels_right")
 
 
-def channel_recommendations(events: DataFrame) -> DataFrame:
-    """Channels that a user's contacts subscribe to and the user does not.
+def _ranked_channels(user: np.ndarray, channel: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``user, channel, contacts, rank`` of rows for each channel of each contact, and for each ``own`` channel."""
+    users, user = np.unique(user, return_inverse=True)
+    channels, channel = np.unique(channel, return_inverse=True)
+    pair = user * len(channels) + channel
+    mine = pair[own]
+    pair, n = np.unique(pair[~own], return_counts=True)
+    new = np.isin(pair, mine, invert=True)
+    pair, n = pair[new], n[new]
+    order = np.lexsort((-n, pair // len(channels)))  # stable: the lower channel stays first
+    pair, n = pair[order], n[order]
+    user = pair // len(channels)
+    return users[user], channels[pair % len(channels)], n, np.arange(1, len(user) + 1) - np.searchsorted(user, user)
 
-    Columns: ``user_id, channel, contacts, rank``: how many different contacts
-    subscribe, and the channel's place among the user's, from 1 without gaps,
-    most contacts first and the lower channel id on ties.  Users without any
-    subscription get rows too.
 
-    A user whom very many others write with, and who has many channels, yields
-    their product in rows; ``grid_join`` spreads it.  Ranks are numbered by
-    chunks of a user's channels, so no task holds all of them.
+def _channels_of_busy(contacts: DataFrame, subs: DataFrame) -> DataFrame:
+    """Recommendations for users with very many contacts, no user's whole in one task.
+
+    ``grid_join`` spreads the contacts' channels, and ranks are numbered by
+    chunks of a user's channels.
     """
-    subs = materialize(subscription_edges(events).select("subscriber", "channel"), "subscriptions")
-    contacts = materialize(contact_pairs(events).where(F.col("user_left") != F.col("user_right")), "contacts")
     theirs = grid_join(contacts, subs.withColumnRenamed("subscriber", "user_right"), ["user_right"], ["user_left"], ["channel"])
     counted = theirs.groupBy(F.col("user_left").alias("user_id"), "channel").agg(F.count(F.lit(1)).alias("contacts"))
     new = counted.join(subs.withColumnRenamed("subscriber", "user_id"), ["user_id", "channel"], "left_anti")
@@ -137,6 +156,43 @@ def channel_recommendations(events: DataFrame) -> DataFrame:
     return ranked.select("user_id", "channel", "contacts", F.col("rank").cast("int").alias("rank"))
 
 
+def channel_recommendations(events: DataFrame, busy: int = BUSY) -> DataFrame:
+    """Channels that a user's contacts subscribe to and the user does not.
+
+    Columns: ``user_id, channel, contacts, rank``: how many different contacts
+    subscribe, and the channel's place among the user's, from 1 without gaps,
+    most contacts first and the lower channel id on ties.  Users without any
+    subscription get rows too.
+
+    Every contact's channels travel once, as a list, to a task that counts and
+    ranks them for some users.  Users with more than ``busy`` contacts are
+    spread over many tasks instead.
+    """
+    subs = materialize(subscription_edges(events).select("subscriber", "channel"), "subscriptions")
+    contacts = materialize(contact_pairs(events).where(F.col("user_left") != F.col("user_right")), "contacts")
+    lists = subs.groupBy(F.col("subscriber").alias("user_right")).agg(F.sort_array(F.collect_list("channel")).alias("channels"))
+    lists = materialize(lists, "channel_lists")
+    degrees = materialize(contacts.groupBy("user_left").agg(F.count(F.lit(1)).alias("n")), "contact_counts")
+    channels = lists.join(degrees.withColumnRenamed("user_left", "user_right"), "user_right").agg(F.sum(F.col("n") * F.size("channels"))).first()[0]
+    many = materialize(degrees.where(F.col("n") > busy).select("user_left"), "busy_users")
+    blocks = 1 + (channels or 0) // CHANNELS_PER_TASK
+    theirs = contacts.join(F.broadcast(many), "user_left", "left_anti").join(lists, "user_right")
+    theirs = theirs.select(F.col("user_left").alias("user_id"), "channels", F.lit(False).alias("own"))
+    dealt = theirs.unionByName(lists.select(F.col("user_right").alias("user_id"), "channels", F.lit(True).alias("own")))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+
+    def rank(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        sizes = pc.list_value_length(rows["channels"]).to_numpy()
+        user, own = (np.repeat(rows[c].to_numpy(), sizes) for c in ("user_id", "own"))
+        found = _ranked_channels(user, pc.list_flatten(rows["channels"]).to_numpy(), own)
+        columns = [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.int64(), pa.int32()), strict=True)]
+        yield from pa.Table.from_arrays(columns, ["user_id", "channel", "contacts", "rank"]).to_batches(max_chunksize=ROWS_AT_ONCE)
+
+    ranked = dealt.groupBy("block").applyInArrow(rank, "user_id bigint, channel bigint, contacts bigint, rank int")
+    return ranked if many.isEmpty() else ranked.unionByName(_channels_of_busy(contacts.join(F.broadcast(many), "user_left", "left_semi"), subs))
+
+
 def contact_recommendations(events: DataFrame, top: int = 10) -> DataFrame:
     """The people a user never wrote with who share most contacts with them.
 

@@ -128,6 +128,14 @@ def test_channels_of_contacts_are_ranked_without_gaps(spark):
     assert got == want
 
 
+def test_channels_of_busy_users_are_the_same(spark):
+    rnd = random.Random(8)
+    rows = [event(sender=rnd.randrange(20), to=rnd.randrange(60)) for _ in range(150)]
+    rows += [event("subscription", user=rnd.randrange(60), channel=rnd.randrange(9)) for _ in range(150)]
+    all_at_once, some_spread = (channel_recommendations(events_df(spark, rows), busy=n).collect() for n in (1000, 5))
+    assert sorted(all_at_once) == sorted(some_spread) and len(all_at_once) > 100
+
+
 def _crowd(spark, n):
     rnd = random.Random(9)
     start = dt.datetime(2022, 3, 1)
