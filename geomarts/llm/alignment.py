@@ -19,7 +19,6 @@ own; an empty table gives an empty result; other columns are never read.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geomarts.llm.packing import TextIds
-from geomarts.llm.words import chunks
+from geomarts.llm.words import chunks, kept
 from geomarts.plans.workspace import materialize
 
 #: Pairs of ids whose counts every task holds.
@@ -172,11 +171,6 @@ class Aligner:
         return ["".join(parts[i:j].tolist())[:-1] for i, j in zip([0, *stops], stops, strict=False)]
 
 
-@functools.lru_cache(maxsize=1)
-def _aligner(a_path: str, b_path: str) -> Aligner:
-    return Aligner(a_path, b_path)
-
-
 _COUNTS = ("n_a", "n_b", "n_groups", "n_overlaps")
 
 
@@ -194,7 +188,7 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, keep: Sequence[st
     schema = T.StructType([rows.schema["row"], *[T.StructField(n, t) for n, t in new]])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = _aligner(a_path, b_path)
+        of = kept(Aligner, a_path, b_path)
         for batch in batches:
             first = 0
             for texts in chunks((x.as_py() or "" for x in batch["text"]), CHUNK_CHARS):

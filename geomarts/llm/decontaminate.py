@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geomarts.llm.words import kept
 from geomarts.plans.workspace import materialize
 
 WINDOW = 13
@@ -165,11 +166,6 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-@functools.lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str, bytes], ...], window: int) -> ItemAutomaton:
-    return ItemAutomaton(items, window)
-
-
 def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[tuple[str, bytes], ...]]:
     """The items in blocks of about ``BLOCK_BYTES``; at least one block."""
     rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col).cast("binary")).dropna()
@@ -225,7 +221,7 @@ def _scan(rows: DataFrame, key: str, block: tuple[tuple[str, bytes], ...], windo
     """``key, n_words, spans, items`` of every row's ``text`` for one block of items."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(block, window)
+        automaton = kept(ItemAutomaton, block, window)
         for batch in batches:
             counts, spans, items = [], [], []
             for text in batch["text"]:

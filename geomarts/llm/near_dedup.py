@@ -30,7 +30,6 @@ are never read.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import itertools
 from collections.abc import Iterator
@@ -42,6 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geomarts.llm.words import kept
 from geomarts.operators.graph import connected_components, undirected_edges
 from geomarts.plans.workspace import materialize
 
@@ -117,11 +117,6 @@ class CirculantSketch:
         return (key ^ (key >> np.uint64(29))).view(np.int64)
 
 
-@functools.lru_cache(maxsize=1)
-def _sketch(bands: int, rows: int) -> CirculantSketch:
-    return CirculantSketch(bands, rows)
-
-
 def sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per row of ``docs``: ``id, n`` (set size)``, set`` (the set's fingerprint)``, keys`` (by band)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -129,7 +124,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int, bands: i
     schema = T.StructType([texts.schema["id"], *[T.StructField(n, t) for n, t in new]])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = _sketch(bands, rows)
+        of = kept(CirculantSketch, bands, rows)
         for batch in batches:
             sizes, sets, keys = [], [], []
             for text in batch["text"]:
@@ -206,9 +201,9 @@ def _rare_shingles(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for s in batch["s"].to_pylist():
+            for s in (s.values.to_pylist() for s in batch["s"]):  # one text at a time: hashes are large as Python numbers
                 s.sort(key=lambda h: (frequent.get(h, 0), h))
-                out.append(s[: len(s) + (-percent * len(s) // 100) + 1])  # the second term rounds the overlap up
+                out.append(np.array(s[: len(s) + (-percent * len(s) // 100) + 1], np.int64))  # the second term rounds the overlap up
             n = pa.array([len(s) for s in batch["s"]], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["id"], n, pa.array(out, pa.list_(pa.int64()))], ["id", "n", "s"])
 

@@ -20,7 +20,6 @@ repeated rows are pieces of their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections import Counter, defaultdict
@@ -33,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geomarts.llm.words import WordValues, chunks
+from geomarts.llm.words import WordValues, chunks, kept
 from geomarts.plans.workspace import materialize
 
 CAPACITY = 1024
@@ -109,11 +108,6 @@ class TextIds:
         return [b"".join(ids) for ids in self.words.of([_split(text) for text in texts])]
 
 
-@functools.lru_cache(maxsize=1)
-def _text_ids(path: str) -> TextIds:
-    return TextIds(path)
-
-
 def cut_documents(
     docs: DataFrame, tokenizer: str, end_id: int, keep: Sequence[str] = ("doc_id",), text_col: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
@@ -132,7 +126,7 @@ def cut_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = _text_ids(tokenizer)
+        of = kept(TextIds, tokenizer)
         for batch in batches:
             first = 0
             for texts in chunks(x.as_py() for x in batch["text"]):

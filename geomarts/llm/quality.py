@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geomarts.llm.decontaminate import words_of
+from geomarts.llm.words import kept
 
 #: Most rated documents that the model is fitted on.
 SAMPLE = 12_000
@@ -125,6 +126,7 @@ def fit_ratings(
     rated = texts.join(F.broadcast(chosen), "id").select("grade", "text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept.cache_clear()  # what an earlier job left in this worker
         for batch in batches:
             found = [features(t.as_py()).astype("<u4").tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(found, pa.binary())], ["grade", "found"])
@@ -144,6 +146,7 @@ def rate(docs: DataFrame, model: OrdinalModel, keep: Sequence[str], text_col: st
     schema = T.StructType([rows.schema["row"], T.StructField("expected_grade", T.DoubleType()), T.StructField("tails", T.ArrayType(T.DoubleType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept.cache_clear()  # what an earlier job left in this worker
         model = shared.value
         for batch in batches:
             tails = model.tails(np.array([model.weights[features(t.as_py())].sum(dtype=np.float64) for t in batch["text"]]))

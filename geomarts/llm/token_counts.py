@@ -14,7 +14,6 @@ empty result; characters that no piece has count their UTF-8 bytes.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import re
 from collections.abc import Iterator, Sequence
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geomarts.llm.words import WordValues, chunks
+from geomarts.llm.words import WordValues, chunks, kept
 
 SPACE = "▁"  # how the model writes a space
 LONG_WORD = 256
@@ -131,11 +130,6 @@ class PieceCounter:
         return [sum(x) for x in self.words.of(split)]
 
 
-@functools.lru_cache(maxsize=1)
-def _counter(path: str) -> PieceCounter:
-    return PieceCounter(path)
-
-
 def count_tokens(docs: DataFrame, model: str, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the columns ``keep``, ``n_bytes`` (UTF-8) and ``n_tokens``."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
@@ -143,7 +137,7 @@ def count_tokens(docs: DataFrame, model: str, keep: Sequence[str] = ("doc_id",),
     schema = T.StructType([rows.schema["row"], rows.schema["n_bytes"], T.StructField("n_tokens", T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(model)
+        counter = kept(PieceCounter, model)
         for batch in batches:
             counts = [n for texts in chunks(x.as_py() for x in batch["text"]) for n in counter.count(texts)]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["n_bytes"], pa.array(counts, pa.int64())], ["row", "n_bytes", "n_tokens"])

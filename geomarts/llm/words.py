@@ -7,6 +7,7 @@ looked up after that.  The memory is emptied when it reaches its limit.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from sys import getsizeof
 from typing import Any
@@ -21,6 +22,16 @@ ENTRY = 100
 CHUNK_CHARS = 1_000_000
 
 
+@functools.lru_cache(maxsize=1)
+def kept(build: Callable[..., Any], *args: Any) -> Any:
+    """``build(*args)``, kept by the worker until it needs another one.
+
+    Spark gives a worker to one job after the other, so memories of each job
+    would add up.
+    """
+    return build(*args)
+
+
 class WordValues:
     """``compute`` takes a list of distinct words and returns their values."""
 

@@ -1,15 +1,17 @@
 """Token counts, packing and sharding against the tokenizer libraries and exact invariants."""
 
+import gc
 import math
 import os
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from geomarts.llm import packing, sharding, token_counts
-from geomarts.llm.words import WordValues
+from geomarts.llm.words import WordValues, kept
 
 
 @pytest.fixture(scope="session")
@@ -126,3 +128,12 @@ def test_matrices_follow_the_hypergeometric_law():
     want = {k: math.comb(4, k) * math.comb(4, 3 - k) / math.comb(8, 3) for k in range(4)}
     assert all(abs(drawn[k] / 20_000 - p) < 0.015 for k, p in want.items())
     assert sharding.draw_matrix([], 3, rng).shape == (0, 3)
+
+
+def test_a_worker_keeps_the_memory_of_one_job_at_a_time():
+    words, gone = kept(WordValues, len), weakref.ref(kept(WordValues, len))
+    assert kept(WordValues, len) is words
+    del words
+    kept(Counter)
+    gc.collect()
+    assert gone() is None
