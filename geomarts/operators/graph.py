@@ -11,7 +11,12 @@ graph.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.plans.workspace import ensure_checkpoint_dir, materialize
@@ -72,9 +77,68 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-#: Out-edges of one vertex that stay together in PageRank.
+#: Edges that PageRank keeps in one block, about, and the most vertices in one group.
 PIECE_EDGES = 1_000_000
 
+_RANKS = "g int, rank binary, deg binary, share binary, change double, dangling double"
+
+
+def _pack_edges(block: pa.Table) -> pa.Table:
+    """The edges between two groups of vertices as one row."""
+    packed = [pa.array([block[c].to_numpy().astype("<i4").tobytes()], pa.binary()) for c in ("src", "dst")]
+    return pa.table([block["g"][:1], block["to"][:1], *packed], ["g", "to", "src", "dst"])
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each block of edges carries to its target group: to all of it, or to the places ``at`` if they are few."""
+    for batch in batches:
+        for to, src, dst, share in zip(*(batch[c] for c in ("to", "src", "dst", "share")), strict=True):
+            src, dst = (np.frombuffer(x.as_buffer(), "<i4") for x in (src, dst))
+            flow, at = np.bincount(dst, np.frombuffer(share.as_buffer(), "<f8")[src]), None
+            used = np.flatnonzero(flow)
+            if 12 * len(used) < 8 * len(flow):
+                flow, at = flow[used], used.astype("<i4").tobytes()
+            columns = [pa.array([to.as_py()], pa.int32()), pa.array([at], pa.binary()), pa.array([flow.tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["g", "at", "flow"])
+
+
+def _ranks_row(g: int, rank: np.ndarray, deg: np.ndarray, change: float) -> pa.RecordBatch:
+    share = np.divide(rank, deg, out=np.zeros(len(rank)), where=deg > 0)
+    packed = [pa.array([x.tobytes()], pa.binary()) for x in (rank, deg, share)]
+    columns = [pa.array([g], pa.int32()), *packed, pa.array([change]), pa.array([float(rank[deg == 0].sum())])]
+    return pa.RecordBatch.from_arrays(columns, ["g", "rank", "deg", "share", "change", "dangling"])
+
+
+def _add_flows(base: float, damping: float) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """A group's next ranks from its last ones and all that flows in."""
+
+    def update(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inflow, old, deg = np.zeros(0), None, None
+        for batch in batches:
+            for at, flow, rank, degrees in zip(*(batch[c] for c in ("at", "flow", "rank", "deg")), strict=True):
+                if rank.is_valid:
+                    old, deg = np.frombuffer(rank.as_py(), "<f8"), np.frombuffer(degrees.as_py(), "<i8")
+                    at, flow = slice(len(old)), 0.0
+                else:
+                    flow = np.frombuffer(flow.as_buffer(), "<f8")
+                    at = np.frombuffer(at.as_buffer(), "<i4") if at.is_valid else slice(len(flow))
+                size = at.stop if isinstance(at, slice) else int(at[-1]) + 1 if len(at) else 0
+                if size > len(inflow):
+                    inflow = np.concatenate((inflow, np.zeros(size - len(inflow))))
+                inflow[at] += flow
+        new = base + damping * inflow
+        yield _ranks_row(key[0].as_py(), new, deg, float((np.abs(new - old) / new).max()))
+
+    return update
+
+
+def _unpack_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for g, rank in zip(batch["g"], batch["rank"], strict=True):
+            rank = np.frombuffer(rank.as_buffer(), "<f8")
+            columns = [pa.array(np.full(len(rank), g.as_py(), np.int32)), pa.array(np.arange(len(rank), dtype=np.int32)), pa.array(rank)]
+            yield pa.RecordBatch.from_arrays(columns, ["g", "i", "rank"])
+
 
 def pagerank(
     edges: DataFrame,
@@ -89,50 +153,47 @@ def pagerank(
     and vertices without out-edges spread theirs evenly over all ``N``
     vertices.  Ranks sum to 1.  Iterates until no rank changes by more than
     ``rel_tol`` of itself; the distance to the fixed point is then at most
-    about ``damping / (1 - damping)`` times that.  Each round's ranks are
-    checkpointed reliably (every round reads the previous ranks twice, so
-    without a cut the plan would double in size each round) and one
-    aggregate yields both the largest change and the next round's dangling
-    mass.  Returns ``user_id, rank``.
+    about ``damping / (1 - damping)`` times that.
+
+    Vertices are dealt into groups and numbered within them, and the edges
+    between two groups are one row of numbers, about ``piece_edges`` of them.
+    So a round moves eight bytes for an edge, each group's ranks, and for each
+    block the sums that flow into its targets, and it sorts no edges.  Each
+    round's ranks are checkpointed reliably, and one aggregate yields both the
+    largest change and the next round's dangling mass.  Returns ``user_id, rank``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    # A vertex with very many out-edges has them dealt into pieces, and each
-    # piece gets a copy of its rank.  The pieces are checkpointed hash-partitioned,
-    # so a round moves only ranks and contributions, never the edges.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_deg = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")), "out_degrees")
-    pieces = F.ceil(F.col("deg") / piece_edges).cast("int")
-    hot = out_deg.where(F.col("deg") > piece_edges).select("src", pieces.alias("pieces"))
-    piece = F.pmod(F.xxhash64("dst"), F.coalesce("pieces", F.lit(1))).cast("int")
-    edges = edges.join(hot, "src", "left").select("src", "dst", piece.alias("piece"))
-    edges = edges.repartition(parts, "src", "piece").checkpoint()
-    vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    vertices = vertices.join(out_deg, vertices["id"] == out_deg["src"], "left").select(
-        "id", F.coalesce(F.col("deg"), F.lit(0)).alias("deg")
-    ).checkpoint()
-    stats = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("deg") == 0)).first()
-    n = stats[0]
+    edges = materialize(edges.select("src", "dst"), "pagerank_edges")
+    ends = F.inline(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("id"), F.lit(0).alias("out"))))
+    vertices = materialize(edges.select(ends).groupBy("id").agg(F.sum("out").alias("deg")), "pagerank_degrees")
+    n, n_edges, sinks = vertices.agg(F.count(F.lit(1)), F.sum("deg"), F.count_if(F.col("deg") == 0)).first()
     if n == 0:
-        return spark.createDataFrame([], "user_id bigint, rank double")
-    base = (1.0 - damping) / n
-    ranks = vertices.select("id", "deg", F.lit(1.0 / n).alias("rank")).repartition(parts, "id").checkpoint()
-    dangling = stats[1] / n
+        return vertices.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
+    groups = max(math.ceil(math.sqrt(n_edges / piece_edges)), math.ceil(n / piece_edges))
+    numbered = vertices.withColumn("g", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
+    numbered = numbered.withColumn("i", F.row_number().over(Window.partitionBy("g").orderBy("id")) - 1)
+    numbered = materialize(numbered, "pagerank_vertices")
+    sources = numbered.select(F.col("id").alias("src"), "g", F.col("i").alias("from"))
+    targets = numbered.select(F.col("id").alias("dst"), F.col("g").alias("to"), F.col("i").alias("into"))
+    blocks = edges.join(sources, "src").join(targets, "dst").select("g", "to", F.col("from").alias("src"), F.col("into").alias("dst"))
+    blocks = blocks.groupBy("g", "to").applyInArrow(_pack_edges, "g int, to int, src binary, dst binary")
+    blocks = materialize(blocks, "pagerank_blocks")
+
+    def begin(group: pa.Table) -> pa.Table:
+        deg = np.zeros(len(group), np.int64)
+        deg[group["i"].to_numpy()] = group["deg"].to_numpy()
+        return pa.Table.from_batches([_ranks_row(group["g"][0].as_py(), np.full(len(deg), 1 / n), deg, 1.0)])
+
+    ranks = numbered.groupBy("g").applyInArrow(begin, _RANKS).checkpoint()
+    dangling = sinks / n
     while True:
-        shares = ranks.where(F.col("deg") > 0).select(
-            F.col("id").alias("src"),
-            (F.col("rank") / F.col("deg")).alias("share"),
-            F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-        )
-        contrib = edges.join(shares, ["src", "piece"]).groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
-        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))
-        new = ranks.join(contrib, "id", "left").select("id", "deg", new_rank.alias("rank"), F.col("rank").alias("_old"))
-        new = new.checkpoint()
-        change, dangling = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
-        ).first()
-        ranks = new.drop("_old")
-        if change is not None and change < rel_tol:
+        update = _add_flows((1 - damping + damping * dangling) / n, damping)
+        flows = blocks.join(ranks.select("g", "share"), "g").select("to", "src", "dst", "share").mapInArrow(_spread, "g int, at binary, flow binary")
+        rows = flows.unionByName(ranks.select("g", "rank", "deg"), allowMissingColumns=True)
+        ranks = rows.groupBy("g").applyInArrow(update, _RANKS).checkpoint()
+        change, dangling = ranks.agg(F.max("change"), F.sum("dangling")).first()
+        if change < rel_tol:
             break
-    return ranks.select(F.col("id").alias("user_id"), "rank")
+    found = ranks.select("g", "rank").mapInArrow(_unpack_ranks, "g int, i int, rank double")
+    return numbered.join(found, ["g", "i"]).select(F.col("id").alias("user_id"), "rank")

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from geomarts.operators import graph
 from geomarts.operators.graph import connected_components, pagerank, undirected_edges
 
 
@@ -68,3 +70,14 @@ def test_pagerank_matches_power_iteration(spark, piece_edges):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v in nodes:
         assert got[v] == pytest.approx(r[idx[v]], rel=1e-5)
+
+
+def test_pagerank_rounds_move_packed_edges():
+    n = 300
+    block = pa.table({"g": pa.array([0] * n, pa.int32()), "to": pa.array([1] * n, pa.int32()), "src": pa.array(range(n), pa.int32()), "dst": pa.array([7] * n, pa.int32())})
+    row = graph._pack_edges(block)
+    assert row.num_rows == 1 and row.nbytes < 9 * n
+    share = pa.array([np.ones(n).tobytes()], pa.binary())
+    (flow,) = graph._spread(iter(row.append_column("share", share).to_batches()))
+    assert np.frombuffer(flow["at"][0].as_py(), "<i4").tolist() == [7]  # one place of eight is sent alone
+    assert np.frombuffer(flow["flow"][0].as_py(), "<f8").tolist() == [n]
