@@ -32,12 +32,12 @@ _SCHEMA = "user_left bigint, user_right bigint, first timestamp_ntz, last timest
 PAIRS = 1 << 20
 
 
-def _keys(part: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+def block_keys(part: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """One number for a part and a block; equal ones by chance only add pairs that are then found to be apart."""
-    return part.view(np.uint64) + (blocks.astype(np.int64).view(np.uint64) * _MIX).sum(axis=1, dtype=np.uint64)
+    return part.view(np.uint64) + (blocks.astype(np.int64).view(np.uint64) * _MIX[: blocks.shape[1]]).sum(axis=1, dtype=np.uint64)
 
 
-def _close(lat: np.ndarray, lon: np.ndarray, a: np.ndarray, b: np.ndarray, radius_km: float) -> np.ndarray:
+def close(lat: np.ndarray, lon: np.ndarray, a: np.ndarray, b: np.ndarray, radius_km: float) -> np.ndarray:
     """Whether points ``a`` and ``b`` (in radians) are within the radius, by haversine."""
     h = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin((lon[b] - lon[a]) / 2) ** 2
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1))) <= radius_km
@@ -52,13 +52,13 @@ def _meetings(points: pa.Table, radius_km: float, width: int) -> Iterator[tuple[
     space = np.stack((np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)), 1) * (EARTH_RADIUS_KM / (2 * radius_km))
     # A period is twice the allowed time; all that is near lies in one period and the next.
     asked = np.column_stack((np.floor(space - 0.5), (us - width) // (2 * width)))[asks]
-    asked, block = np.unique(_keys(part[asks], asked), return_inverse=True)
+    asked, block = np.unique(block_keys(part[asks], asked), return_inverse=True)
     if not len(asked):
         return
     own = np.column_stack((np.floor(space), us // (2 * width)))[answers]
     found = []
     for step in itertools.product((0, 1), repeat=4):
-        key = _keys(part[answers], own - np.array(step))
+        key = block_keys(part[answers], own - np.array(step))
         at = np.minimum(np.searchsorted(asked, key), len(asked) - 1)
         hit = asked[at] == key
         found.append((at[hit] * len(known) + user[answers[hit]], answers[hit]))
@@ -77,7 +77,7 @@ def _meetings(points: pa.Table, radius_km: float, width: int) -> Iterator[tuple[
         done = upto
         near = np.abs(us[a] - us[b]) <= width
         a, b = a[near], b[near]
-        near = _close(lat, lon, a, b, radius_km)
+        near = close(lat, lon, a, b, radius_km)
         a, b = a[near], b[near]
         time = np.maximum(us[a], us[b])
         order = np.lexsort((time, user[b], user[a]))

@@ -58,6 +58,7 @@ def test_places_match_comparing_all_points(spark):
     for radius, least in ((0.1, 5), (0.03, 4)):
         df = spark.createDataFrame([*rows, (None, 1.0, 1.0), (1, None, 1.0)], "user_id long, lat double, lon double")
         assert {tuple(r) for r in gatherings.gathering_places(df, radius, least).collect()} == _places(rows, radius, least)
+        assert {tuple(r) for r in gatherings.gathering_places(df, radius, least, crowd=60).collect()} == _places(rows, radius, least)
     assert gatherings.gathering_places(df.limit(0)).count() == 0
 
 
